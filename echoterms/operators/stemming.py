@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VOWELS = set("aeiouy")
 DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
@@ -180,14 +181,18 @@ def stem(token: str | None) -> str | None:
     return word.replace("Y", "y")
 
 
-@F.pandas_udf("string")
-def stem_udf(tokens: pd.Series) -> pd.Series:
-    """Vectorised stems; repeated words in a batch are stemmed once."""
+def stem_series(tokens: pd.Series) -> pd.Series:
+    """Stems of a batch of words; repeated words in a batch are stemmed once."""
     cache: dict[str, str | None] = {}
     return tokens.map(lambda t: cache.setdefault(t, stem(t)) if t is not None else None)
 
 
+def stem_column(token):
+    """Column of stems, computed in Arrow batches by a pandas UDF."""
+    return F.pandas_udf(stem_series, T.StringType())(token)
+
+
 def stem_vocabulary(tokens: DataFrame, token_col: str = "token") -> DataFrame:
     """One ``(token, stem)`` row per distinct token of ``tokens``."""
     vocab = tokens.select(F.col(token_col).alias("token")).where(F.col("token").isNotNull()).distinct()
-    return vocab.select("token", stem_udf(F.col("token")).alias("stem"))
+    return vocab.select("token", stem_column(F.col("token")).alias("stem"))

@@ -33,8 +33,10 @@ def _is_struct(d):
     return False
 
 
-def duck_rows(folder: str, sql: str, map_columns=()):
+def duck_rows(folder: str, sql: str, map_columns=(), views=None):
     con = duckdb.connect()
+    for name, pdf in (views or {}).items():
+        con.register(name, pdf)
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
         p = os.path.join(folder, f"{t}.parquet")
@@ -68,9 +70,9 @@ def spark_rows(df, map_columns=()):
     return cols, out
 
 
-def assert_same(df, folder, sql, map_columns=()):
+def assert_same(df, folder, sql, map_columns=(), views=None):
     s_cols, s_rows = spark_rows(df, map_columns)
-    d_cols, d_rows = duck_rows(folder, sql, map_columns)
+    d_cols, d_rows = duck_rows(folder, sql, map_columns, views)
     assert s_cols == list(d_cols), (s_cols, d_cols)
     sc, dc = Counter(s_rows), Counter(d_rows)
     only_s = list((sc - dc).elements())[:5]
