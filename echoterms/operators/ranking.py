@@ -28,6 +28,10 @@ def top_k(stats: DataFrame, group_cols: list[str], k: int, term: str = "term") -
     )
 
 
+def _entry_maker(field: str):
+    return lambda e: F.struct(e["term"].alias(field), e["count"].alias("count"))
+
+
 def _empty(column: str):
     return F.array().cast(list_type_for(column))
 
@@ -52,7 +56,7 @@ def pivot_lists(ranked: DataFrame, key_cols: list[str]) -> DataFrame:
         field = "word" if kind == "word" else "entity"
         ordered = F.array_sort(F.col(column))
         out.append(
-            F.transform(ordered, lambda e, f=field: F.struct(e["term"].alias(f), e["count"].alias("count")))
+            F.transform(ordered, _entry_maker(field))
             .cast(list_type_for(column))
             .alias(column)
         )

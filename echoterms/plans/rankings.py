@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import post_tokens
+from ..operators import results
 from ..operators.ranking import top_k
+from ..schemas import LIST_NAMES
 from . import duck
 from .inputs import clean
 
@@ -42,3 +44,138 @@ r AS (SELECT *, total // occurrences AS score,
       FROM agg)
 SELECT uid, CAST(rank AS INTEGER) AS rank, term, total, occurrences, score FROM r WHERE rank <= 20
 """
+
+
+def _labelled(spark: SparkSession, folder: str):
+    from ..operators.periods import user_buckets
+    from .stats import bucket_term_stats
+
+    return user_buckets(clean(spark, folder)), bucket_term_stats(spark, folder)
+
+
+def top_terms_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 terms by mean engagement in all four rankings, per author period at 30, 90 and 365 days."""
+    buckets, stats = _labelled(spark, folder)
+    ranked = results.long_ranked(buckets, stats, results.FULL).where(F.col("grain") != results.ALL)
+    return ranked.select(
+        F.col("grain").cast("int").alias("grain"), "uid", "period_start", "metric", "kind",
+        F.col("rank").cast("int").alias("rank"), "term", "total", "occurrences", F.col("score").cast("bigint"),
+    )
+
+
+def top_terms_all_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 terms by mean engagement in all four rankings, per author over all time."""
+    buckets, stats = _labelled(spark, folder)
+    ranked = results.long_ranked(buckets, stats, results.FULL).where(F.col("grain") == results.ALL)
+    return ranked.select(
+        "uid", "metric", "kind", F.col("rank").cast("int").alias("rank"), "term", "total", "occurrences",
+        F.col("score").cast("bigint"),
+    )
+
+
+def period_top_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per author and period with the eight ranked lists, for the 30-, 90- and 365-day tables."""
+    buckets, stats = _labelled(spark, folder)
+    table = results.result_tables(buckets, stats, results.FULL).where(F.col("grain") != results.ALL)
+    return table.withColumn("grain", F.col("grain").cast("int"))
+
+
+def all_time_top_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per author with the eight ranked all-time lists."""
+    buckets, stats = _labelled(spark, folder)
+    table = results.result_tables(buckets, stats, results.FULL).where(F.col("grain") == results.ALL)
+    return table.drop("grain", "creation_date")
+
+
+_RANK_ORDER = "total // occurrences DESC, total DESC, term"
+
+
+def _grain_stats_sql() -> str:
+    from .stats import BUCKET_TERM_STATS_SQL, ROLLUP_365D_SQL, ROLLUP_90D_SQL
+
+    return f"""
+SELECT 30 AS grain, uid, bucket_start AS period_start, metric, kind, term, total, occurrences FROM ({BUCKET_TERM_STATS_SQL})
+UNION ALL SELECT 90, * FROM ({ROLLUP_90D_SQL})
+UNION ALL SELECT 365, * FROM ({ROLLUP_365D_SQL})
+"""
+
+
+TOP_TERMS_BY_PERIOD_SQL = f"""
+SELECT CAST(grain AS INTEGER) AS grain, uid, period_start, metric, kind, CAST(rank AS INTEGER) AS rank, term,
+       total, occurrences, total // occurrences AS score
+FROM (SELECT *, row_number() OVER (PARTITION BY grain, uid, period_start, metric, kind ORDER BY {_RANK_ORDER}) AS rank
+      FROM ({_grain_stats_sql()}))
+WHERE rank <= 20
+"""
+
+
+def _all_time_ranked_sql() -> str:
+    from .stats import ROLLUP_ALL_TIME_SQL
+
+    return f"""
+SELECT uid, metric, kind, CAST(rank AS INTEGER) AS rank, term, total, occurrences, total // occurrences AS score
+FROM (SELECT *, row_number() OVER (PARTITION BY uid, metric, kind ORDER BY {_RANK_ORDER}) AS rank
+      FROM ({ROLLUP_ALL_TIME_SQL}))
+WHERE rank <= 20
+"""
+
+
+TOP_TERMS_ALL_TIME_SQL = _all_time_ranked_sql()
+
+
+def _list_sql(measure: str, metric: str, kind: str, field: str) -> str:
+    col = "total" if measure == "total" else "occurrences"
+    return (
+        f"coalesce(list({{'{field}': term, 'count': {col}}} ORDER BY rank) "
+        f"FILTER (WHERE metric = '{metric}' AND kind = '{kind}'), [])"
+    )
+
+
+def _lists_sql() -> str:
+    from ..schemas import LIST_COLUMNS
+
+    parts = []
+    for column, metric, kind, measure in LIST_COLUMNS:
+        field = "word" if kind == "word" else "entity"
+        parts.append(f"{_list_sql(measure, metric, kind, field)} AS {column}")
+    return ", ".join(parts)
+
+
+def _names_sql() -> str:
+    return f"""
+SELECT uid, user_name FROM (
+  SELECT uid, user_name, row_number() OVER (PARTITION BY uid ORDER BY creation_timestamp DESC,
+         tid IS NOT NULL DESC, tid DESC, user_name DESC) AS rn FROM ({duck.clean()})) WHERE rn = 1
+"""
+
+
+def _period_rows_sql() -> str:
+    from .stats import _FIRST_SQL
+
+    b = duck.base_bucket("creation_date")
+    return f"""
+SELECT DISTINCT g.grain, c.uid,
+       CAST(c.b - CAST((((c.b - f.f) % g.grain) + g.grain) % g.grain AS INTEGER) AS DATE) AS period_start
+FROM (SELECT uid, {b} AS b FROM ({duck.clean()})) c JOIN ({_FIRST_SQL}) f USING (uid),
+     (SELECT 30 AS grain UNION ALL SELECT 90 UNION ALL SELECT 365) g
+"""
+
+
+_COALESCED_LISTS = ", ".join(f"coalesce(l.{c}, []) AS {c}" for c in LIST_NAMES)
+
+PERIOD_TOP_TABLE_SQL = f"""
+WITH r AS ({TOP_TERMS_BY_PERIOD_SQL}),
+l AS (SELECT grain, uid, period_start, {_lists_sql()} FROM r GROUP BY grain, uid, period_start),
+p AS ({_period_rows_sql()})
+SELECT CAST(p.grain AS INTEGER) AS grain, p.uid, n.user_name, p.period_start AS creation_date,
+       {_COALESCED_LISTS}
+FROM p JOIN ({_names_sql()}) n USING (uid) LEFT JOIN l USING (grain, uid, period_start)
+"""
+
+ALL_TIME_TOP_TABLE_SQL = f"""
+WITH r AS ({TOP_TERMS_ALL_TIME_SQL}),
+l AS (SELECT uid, {_lists_sql()} FROM r GROUP BY uid)
+SELECT n.uid, n.user_name,
+       {_COALESCED_LISTS}
+FROM ({_names_sql()}) n LEFT JOIN l USING (uid)
+"""

@@ -17,7 +17,7 @@ def norm(v):
     if isinstance(v, Row):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items())) if not _is_struct(v) else tuple(norm(x) for x in v.values())
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -29,10 +29,6 @@ def norm(v):
     return v
 
 
-def _is_struct(d):
-    return False
-
-
 def duck_rows(folder: str, sql: str, map_columns=(), views=None):
     con = duckdb.connect()
     for name, pdf in (views or {}).items():
