@@ -71,4 +71,4 @@ def month_label(date: Column | str) -> Column:
 def valid_iso_date(text: Column | str) -> Column:
     """The date of 'YYYY-MM-DD' text when it is a real calendar date, else null."""
     s = _col(text)
-    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))

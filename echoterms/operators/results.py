@@ -33,22 +33,29 @@ class RankingConfig:
     k: int = 20
     metrics: tuple[str, ...] = ("rt", "fav")
     kinds: tuple[str, ...] = ("word", "entity")
-    grains: tuple[int, ...] = (30, 90, 365)
+    grains: tuple[str, ...] = ("30", "90", "365", ALL)
 
 
 FULL = RankingConfig()
 LEAN = RankingConfig(k=8, metrics=("rt",), kinds=("entity",))
 
 
-def bucket_periods(user_buckets: DataFrame, grains: tuple[int, ...]) -> DataFrame:
-    """Every author bucket with the (grain, period_start) pairs it belongs to, 'all' included."""
+def bucket_periods(user_buckets: DataFrame, grains: tuple[str, ...]) -> DataFrame:
+    """Every author bucket with the (grain, period_start) pairs it belongs to.
+
+    Grains are '30' (the bucket itself), other day counts (periods from the author's
+    first bucket) and 'all'.
+    """
     first = user_buckets.groupBy("uid").agg(F.min("bucket_start").alias("first_bucket"))
-    entries = [F.struct(F.lit("30").alias("grain"), F.col("bucket_start").alias("period_start"))]
+    entries = []
     for g in grains:
-        if g != 30:
-            start = fixed_day_bucket("bucket_start", F.col("first_bucket"), g)
-            entries.append(F.struct(F.lit(str(g)).alias("grain"), start.alias("period_start")))
-    entries.append(F.struct(F.lit(ALL).alias("grain"), F.lit(ALL_TIME_KEY.isoformat()).cast("date").alias("period_start")))
+        if g == "30":
+            start = F.col("bucket_start")
+        elif g == ALL:
+            start = F.lit(ALL_TIME_KEY.isoformat()).cast("date")
+        else:
+            start = fixed_day_bucket("bucket_start", F.col("first_bucket"), int(g))
+        entries.append(F.struct(F.lit(g).alias("grain"), start.alias("period_start")))
     return (
         user_buckets.select("uid", "bucket_start")
         .join(first, "uid")
@@ -72,7 +79,7 @@ def ranked_terms(stats: DataFrame, periods: DataFrame, config: RankingConfig) ->
     return top_k(grain_stats(filtered, periods), ["grain", "uid", "period_start", "metric", "kind"], config.k)
 
 
-def result_tables(user_buckets: DataFrame, stats: DataFrame, config: RankingConfig) -> DataFrame:
+def result_tables(user_buckets: DataFrame, stats: DataFrame, config: RankingConfig = FULL) -> DataFrame:
     """The union of the four eight-list tables: ``grain, uid, user_name, creation_date, lists``.
 
     ``creation_date`` is the period start, null for the all-time rows.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from . import duck
 from .inputs import clean
 
 FLAGSHIP_K = 20
+PERIODS_ONLY = replace(results.FULL, grains=("30", "90", "365"))
+ALL_TIME_ONLY = replace(results.FULL, grains=(results.ALL,))
 
 
 def token_rt_stats(posts: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def _labelled(spark: SparkSession, folder: str):
 def top_terms_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 terms by mean engagement in all four rankings, per author period at 30, 90 and 365 days."""
     buckets, stats = _labelled(spark, folder)
-    ranked = results.long_ranked(buckets, stats, results.FULL).where(F.col("grain") != results.ALL)
+    ranked = results.long_ranked(buckets, stats, PERIODS_ONLY)
     return ranked.select(
         F.col("grain").cast("int").alias("grain"), "uid", "period_start", "metric", "kind",
         F.col("rank").cast("int").alias("rank"), "term", "total", "occurrences", F.col("score").cast("bigint"),
@@ -66,7 +70,7 @@ def top_terms_by_period(spark: SparkSession, folder: str) -> DataFrame:
 def top_terms_all_time(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 terms by mean engagement in all four rankings, per author over all time."""
     buckets, stats = _labelled(spark, folder)
-    ranked = results.long_ranked(buckets, stats, results.FULL).where(F.col("grain") == results.ALL)
+    ranked = results.long_ranked(buckets, stats, ALL_TIME_ONLY)
     return ranked.select(
         "uid", "metric", "kind", F.col("rank").cast("int").alias("rank"), "term", "total", "occurrences",
         F.col("score").cast("bigint"),
@@ -76,14 +80,14 @@ def top_terms_all_time(spark: SparkSession, folder: str) -> DataFrame:
 def period_top_table(spark: SparkSession, folder: str) -> DataFrame:
     """One row per author and period with the eight ranked lists, for the 30-, 90- and 365-day tables."""
     buckets, stats = _labelled(spark, folder)
-    table = results.result_tables(buckets, stats, results.FULL).where(F.col("grain") != results.ALL)
+    table = results.result_tables(buckets, stats, PERIODS_ONLY)
     return table.withColumn("grain", F.col("grain").cast("int"))
 
 
 def all_time_top_table(spark: SparkSession, folder: str) -> DataFrame:
     """One row per author with the eight ranked all-time lists."""
     buckets, stats = _labelled(spark, folder)
-    table = results.result_tables(buckets, stats, results.FULL).where(F.col("grain") == results.ALL)
+    table = results.result_tables(buckets, stats, ALL_TIME_ONLY)
     return table.drop("grain", "creation_date")
 
 
