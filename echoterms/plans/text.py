@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
+from ..operators import analysis as an
+from ..operators import tagger as tg
 from ..operators import terms as tm
 from ..operators.stats import token_weighted
 from ..operators.stemming import stem_vocabulary as stem_table
@@ -178,3 +180,40 @@ SELECT tid, map_from_entries(list_filter([{'k': 'city', 'v': p.name}, {'k': 'cou
 FROM (SELECT id AS tid, max({'name': place.name, 'country': place.country}) AS p
       FROM tweet_dump WHERE id IS NOT NULL AND "delete" IS NULL AND place IS NOT NULL GROUP BY id)
 """
+
+
+HELD_OUT_MODULUS = 10
+
+
+def held_out(tid_col: str = "tid"):
+    """Labelled posts kept out of training to measure tagging quality: tid mod 10 = 0."""
+    return F.pmod(F.col(tid_col), F.lit(HELD_OUT_MODULUS)) == 0
+
+
+def trained_tagger(spark: SparkSession, folder: str) -> tg.TaggerModel:
+    """A tagger learned from the labelled posts outside the held-out set and the lexicon."""
+    labels = tm.label_tokens(table(spark, folder, "tagged_tokens")).where(~held_out())
+    return tg.train_model(tg.labelled_with_previous(labels), table(spark, folder, "pos_lexicon"))
+
+
+def post_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """One text per distinct post id, null texts left out."""
+    return _texts_by_id(spark, folder).where(F.col("text").isNotNull())
+
+
+def tag_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of every post, tagged by a tagger learned from labelled posts and the lexicon."""
+    tagged = an.tagged_tokens(post_texts(spark, folder), trained_tagger(spark, folder), doc="tid")
+    return tagged.select("tid", "pos", "token", "tag")
+
+
+def analyze_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post: sentence count, stemmed keywords and noun phrases of its raw text.
+
+    The tagger comes from the lexicon alone (closed-class words plus the lexicon table),
+    since raw text carries no labels.
+    """
+    texts = _texts_by_id(spark, folder)
+    empty_labels = spark.createDataFrame([], "tid bigint, pos int, token string, tag string, prev string")
+    model = tg.train_model(empty_labels, table(spark, folder, "pos_lexicon"))
+    return an.analyse(texts, model, table(spark, folder, "stop_words"), doc="tid")
