@@ -70,8 +70,12 @@ def label_tokens(tagged_tokens: DataFrame) -> DataFrame:
     return tagged_tokens.select("tid", F.col("seq").alias("pos"), "token", "tag")
 
 
-def term_counts(keyword_rows: DataFrame, phrase_rows: DataFrame, doc: str = "tid") -> DataFrame:
+def term_counts(keyword_rows: DataFrame | None, phrase_rows: DataFrame | None, doc: str = "tid") -> DataFrame:
     """Per document and term: how often it occurs, with kind 'word' or 'entity'."""
-    words = keyword_rows.select(doc, F.lit("word").alias("kind"), F.col("keyword").alias("term"))
-    ents = phrase_rows.select(doc, F.lit("entity").alias("kind"), F.col("phrase").alias("term"))
-    return words.unionByName(ents).groupBy(doc, "kind", "term").agg(F.count(F.lit(1)).alias("n"))
+    parts = []
+    if keyword_rows is not None:
+        parts.append(keyword_rows.select(doc, F.lit("word").alias("kind"), F.col("keyword").alias("term")))
+    if phrase_rows is not None:
+        parts.append(phrase_rows.select(doc, F.lit("entity").alias("kind"), F.col("phrase").alias("term")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(doc, "kind", "term").agg(F.count(F.lit(1)).alias("n"))
