@@ -77,3 +77,19 @@ def classified(table: str = "tweet_dump") -> str:
 def clean(table: str = "tweet_dump") -> str:
     """Clean posts of a raw table, with a few raw fields carried along."""
     return f"SELECT * FROM ({classified(table)}) WHERE reason IS NULL"
+
+
+# JSON-lines fields, read the way the Spark JSON parser reads them: a line is a record
+# only when it is a JSON object, and a field of the wrong type is null.
+LINE_IS_OBJECT = "json_valid(line) AND json_type(line) = 'OBJECT'"
+
+
+def json_long(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(line, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract(line, '{path}') AS BIGINT) END"
+    )
+
+
+def json_text(path: str) -> str:
+    return f"CASE WHEN json_type(line, '{path}') NOT IN ('NULL') THEN json_extract_string(line, '{path}') END"

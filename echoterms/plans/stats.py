@@ -131,7 +131,7 @@ FROM ({BUCKET_TERM_STATS_SQL}) GROUP BY uid, metric, kind, term
 """
 
 
-def _token_stats_sql(table_name: str) -> str:
+def token_stats_sql(table_name: str) -> str:
     return f"""
 SELECT uid, bucket_start, metric, term, w FROM (
   SELECT uid, {duck.base_bucket('creation_date')} AS bucket_start, 'rt' AS metric, retweet_count AS w,
@@ -145,6 +145,6 @@ SELECT uid, bucket_start, metric, term, w FROM (
 
 MERGE_TERM_STATS_SQL = f"""
 SELECT uid, bucket_start, metric, term, CAST(sum(w) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS occurrences
-FROM ({_token_stats_sql('tweet_dump')} UNION ALL {_token_stats_sql('tweet_batch')})
+FROM ({token_stats_sql('tweet_dump')} UNION ALL {token_stats_sql('tweet_batch')})
 GROUP BY uid, bucket_start, metric, term
 """

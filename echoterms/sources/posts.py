@@ -35,31 +35,22 @@ def read_posts_json(spark: SparkSession, path: str, infer: bool = False) -> Data
 
 
 def read_archive(spark: SparkSession, root: str, suffix: str = ".json.bz2") -> DataFrame:
-    """Raw posts from a nested tree of compressed JSON-lines files, read in place.
+    """Post lines of a nested tree of compressed JSON-lines files, read in place.
 
     Nested folders are walked recursively and only files ending in ``suffix`` are read;
-    Hadoop picks the codec from the extension. ``source_path`` is the file's path
-    relative to ``root``, taken from the file metadata of each row.
+    Hadoop picks the decompression codec from the extension, and bzip2 files are split
+    across tasks. Each row keeps ``source_path``, the file's path relative to ``root``,
+    and ``line``, the raw text.
     """
-    df = (
-        spark.read.schema(RAW_POST_JSON)
-        .option("recursiveFileLookup", "true")
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{suffix}")
-        .option("mode", "PERMISSIVE")
-        .json(root)
+        .text(root)
+        .withColumnRenamed("value", "line")
     )
-    prefix = root.rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
-    # file_path is a URI (file:/..., s3://...); keep what follows the root folder.
-    rel = F.regexp_extract(full, r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")) + "(.*)$", 1)
-    return df.withColumn("source_path", rel)
-
-
-def _escape(s: str) -> str:
-    out = []
-    for ch in s:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch)
-    return "".join(out)
+    base = root.split(":", 1)[-1] if root.startswith("file:") else root
+    prefix = "^.*?\\Q" + base.rstrip("/") + "\\E/"
+    return lines.withColumn("source_path", F.regexp_replace(F.col("_metadata.file_path"), prefix, ""))
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
