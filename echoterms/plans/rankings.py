@@ -94,25 +94,30 @@ def all_time_top_table(spark: SparkSession, folder: str) -> DataFrame:
 _RANK_ORDER = "total // occurrences DESC, total DESC, term"
 
 
-def _grain_stats_sql() -> str:
-    from .stats import BUCKET_TERM_STATS_SQL, ROLLUP_365D_SQL, ROLLUP_90D_SQL
+def _grain_stats_sql(words: bool) -> str:
+    from .stats import bucket_term_stats_sql, rollup_sql
 
     return f"""
-SELECT 30 AS grain, uid, bucket_start AS period_start, metric, kind, term, total, occurrences FROM ({BUCKET_TERM_STATS_SQL})
-UNION ALL SELECT 90, * FROM ({ROLLUP_90D_SQL})
-UNION ALL SELECT 365, * FROM ({ROLLUP_365D_SQL})
+SELECT 30 AS grain, uid, bucket_start AS period_start, metric, kind, term, total, occurrences
+FROM ({bucket_term_stats_sql(words)})
+UNION ALL SELECT 90, * FROM ({rollup_sql(90, words)})
+UNION ALL SELECT 365, * FROM ({rollup_sql(365, words)})
 """
 
 
-TOP_TERMS_BY_PERIOD_SQL = f"""
+def top_terms_by_period_sql(words: bool = True) -> str:
+    return f"""
 SELECT CAST(grain AS INTEGER) AS grain, uid, period_start, metric, kind, CAST(rank AS INTEGER) AS rank, term,
        total, occurrences, total // occurrences AS score
 FROM (SELECT *, row_number() OVER (PARTITION BY grain, uid, period_start, metric, kind ORDER BY {_RANK_ORDER}) AS rank
-      FROM ({_grain_stats_sql()}))
+      FROM ({_grain_stats_sql(words)}))
 WHERE rank <= 20
 """
 
 
+TOP_TERMS_BY_PERIOD_SQL = top_terms_by_period_sql()
+
+
 def _all_time_ranked_sql() -> str:
     from .stats import ROLLUP_ALL_TIME_SQL
 
@@ -154,21 +159,22 @@ SELECT uid, user_name FROM (
 
 
 def _period_rows_sql() -> str:
-    from .stats import _FIRST_SQL
+    from .stats import FIRST_BUCKET_SQL
 
     b = duck.base_bucket("creation_date")
     return f"""
 SELECT DISTINCT g.grain, c.uid,
        CAST(c.b - CAST((((c.b - f.f) % g.grain) + g.grain) % g.grain AS INTEGER) AS DATE) AS period_start
-FROM (SELECT uid, {b} AS b FROM ({duck.clean()})) c JOIN ({_FIRST_SQL}) f USING (uid),
+FROM (SELECT uid, {b} AS b FROM ({duck.clean()})) c JOIN ({FIRST_BUCKET_SQL}) f USING (uid),
      (SELECT 30 AS grain UNION ALL SELECT 90 UNION ALL SELECT 365) g
 """
 
 
 _COALESCED_LISTS = ", ".join(f"coalesce(l.{c}, []) AS {c}" for c in LIST_NAMES)
 
-PERIOD_TOP_TABLE_SQL = f"""
-WITH r AS ({TOP_TERMS_BY_PERIOD_SQL}),
+def period_top_table_sql(words: bool = True) -> str:
+    return f"""
+WITH r AS ({top_terms_by_period_sql(words)}),
 l AS (SELECT grain, uid, period_start, {_lists_sql()} FROM r GROUP BY grain, uid, period_start),
 p AS ({_period_rows_sql()})
 SELECT CAST(p.grain AS INTEGER) AS grain, p.uid, n.user_name, p.period_start AS creation_date,
@@ -176,6 +182,9 @@ SELECT CAST(p.grain AS INTEGER) AS grain, p.uid, n.user_name, p.period_start AS
 FROM p JOIN ({_names_sql()}) n USING (uid) LEFT JOIN l USING (grain, uid, period_start)
 """
 
+
+PERIOD_TOP_TABLE_SQL = period_top_table_sql()
+
 ALL_TIME_TOP_TABLE_SQL = f"""
 WITH r AS ({TOP_TERMS_ALL_TIME_SQL}),
 l AS (SELECT uid, {_lists_sql()} FROM r GROUP BY uid)

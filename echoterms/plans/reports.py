@@ -45,9 +45,10 @@ def report_period_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _month_rows_sql() -> str:
-    from .rankings import PERIOD_TOP_TABLE_SQL
+    """30-day rows with their phrase lists; keyword lists are not needed by the reports."""
+    from .rankings import period_top_table_sql
 
-    return f"SELECT * FROM ({PERIOD_TOP_TABLE_SQL}) WHERE grain = 30"
+    return f"SELECT * FROM ({period_top_table_sql(words=False)}) WHERE grain = 30"
 
 
 REPORT_PERIOD_LEADERS_SQL = f"""

@@ -78,52 +78,62 @@ def merge_term_stats(spark: SparkSession, folder: str) -> DataFrame:
 # by the caller, since stemming is not an SQL function.
 _WORDLIKE = "regexp_matches(token, '[\\p{L}\\p{N}_]')"
 
-DOC_TERMS_SQL = f"""
+def doc_terms_sql(words: bool = True) -> str:
+    """Per labelled post: keyword and phrase counts; keywords need the ``token_stems`` view."""
+    phrases = f"SELECT tid, 'entity' AS kind, phrase AS term, count(*) AS n FROM ({EXTRACT_NOUN_PHRASES_SQL}) GROUP BY tid, phrase"
+    if not words:
+        return phrases
+    return f"""
 SELECT tid, 'word' AS kind, term, count(*) AS n FROM (
   SELECT t.tid, {duck.fold('s.stem')} AS term
   FROM tagged_tokens t JOIN token_stems s USING (token)
   WHERE {_WORDLIKE} AND t.tag IS NOT NULL AND t.tag <> 'NN' AND s.stem NOT IN (SELECT word FROM stop_words))
 WHERE length(term) > 0 GROUP BY tid, term
 UNION ALL
-SELECT tid, 'entity', phrase, count(*) FROM ({EXTRACT_NOUN_PHRASES_SQL}) GROUP BY tid, phrase
+{phrases}
 """
 
-_WEIGHTS_SQL = f"""
+
+_WEIGHTS_SQL = """
 SELECT tid, uid, bucket_start, 'rt' AS metric, retweet_count AS w FROM p WHERE retweet_count > 0
 UNION ALL SELECT tid, uid, bucket_start, 'fav', favorite_count FROM p WHERE favorite_count > 0
 """
 
 _POSTS_SQL = f"SELECT *, {duck.base_bucket('creation_date')} AS bucket_start FROM ({duck.clean()}) WHERE tid IS NOT NULL"
 
-POST_TERM_STATS_SQL = f"""
-WITH p AS ({_POSTS_SQL}), w AS ({_WEIGHTS_SQL}), d AS ({DOC_TERMS_SQL})
-SELECT tid, metric, kind, term, CAST(sum(n * w) AS BIGINT) AS total, CAST(sum(n) AS BIGINT) AS occurrences
-FROM w JOIN d USING (tid) GROUP BY tid, metric, kind, term
-"""
 
-BUCKET_TERM_STATS_SQL = f"""
-WITH p AS ({_POSTS_SQL}), w AS ({_WEIGHTS_SQL}), d AS ({DOC_TERMS_SQL})
-SELECT uid, bucket_start, metric, kind, term, CAST(sum(n * w) AS BIGINT) AS total, CAST(sum(n) AS BIGINT) AS occurrences
-FROM w JOIN d USING (tid) GROUP BY uid, bucket_start, metric, kind, term
+def _stats_sql(group: str, words: bool) -> str:
+    return f"""
+WITH p AS ({_POSTS_SQL}), w AS ({_WEIGHTS_SQL}), d AS ({doc_terms_sql(words)})
+SELECT {group}, metric, kind, term, CAST(sum(n * w) AS BIGINT) AS total, CAST(sum(n) AS BIGINT) AS occurrences
+FROM w JOIN d USING (tid) GROUP BY {group}, metric, kind, term
 """
 
-_FIRST_SQL = f"""
+
+def bucket_term_stats_sql(words: bool = True) -> str:
+    return _stats_sql("uid, bucket_start", words)
+
+
+POST_TERM_STATS_SQL = _stats_sql("tid", True)
+BUCKET_TERM_STATS_SQL = bucket_term_stats_sql()
+
+FIRST_BUCKET_SQL = f"""
 SELECT uid, min({duck.base_bucket('creation_date')}) AS f FROM ({duck.clean()}) GROUP BY uid
 """
 
 
-def _rollup_sql(days: int) -> str:
+def rollup_sql(days: int, words: bool = True) -> str:
     start = f"CAST(b.bucket_start - CAST((((b.bucket_start - f.f) % {days}) + {days}) % {days} AS INTEGER) AS DATE)"
     return f"""
 SELECT b.uid, {start} AS period_start, metric, kind, term,
        CAST(sum(total) AS BIGINT) AS total, CAST(sum(occurrences) AS BIGINT) AS occurrences
-FROM ({BUCKET_TERM_STATS_SQL}) b JOIN ({_FIRST_SQL}) f USING (uid)
+FROM ({bucket_term_stats_sql(words)}) b JOIN ({FIRST_BUCKET_SQL}) f USING (uid)
 GROUP BY b.uid, period_start, metric, kind, term
 """
 
 
-ROLLUP_90D_SQL = _rollup_sql(90)
-ROLLUP_365D_SQL = _rollup_sql(365)
+ROLLUP_90D_SQL = rollup_sql(90)
+ROLLUP_365D_SQL = rollup_sql(365)
 
 ROLLUP_ALL_TIME_SQL = f"""
 SELECT uid, metric, kind, term, CAST(sum(total) AS BIGINT) AS total, CAST(sum(occurrences) AS BIGINT) AS occurrences
