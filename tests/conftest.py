@@ -28,3 +28,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return sf_dir("0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
