@@ -81,15 +81,23 @@ def clean(table: str = "tweet_dump") -> str:
 
 # JSON-lines fields, read the way the Spark JSON parser reads them: a line is a record
 # only when it is a JSON object, and a field of the wrong type is null.
-LINE_IS_OBJECT = "json_valid(line) AND json_type(line) = 'OBJECT'"
+LINE_IS_OBJECT = "(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"
 
 
 def json_long(path: str) -> str:
     return (
-        f"CASE WHEN json_type(line, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"CASE WHEN NOT json_valid(line) THEN NULL WHEN json_type(line, '{path}') IN ('BIGINT', 'UBIGINT') "
         f"THEN TRY_CAST(json_extract(line, '{path}') AS BIGINT) END"
     )
 
 
 def json_text(path: str) -> str:
-    return f"CASE WHEN json_type(line, '{path}') NOT IN ('NULL') THEN json_extract_string(line, '{path}') END"
+    return (
+        f"CASE WHEN NOT json_valid(line) THEN NULL WHEN json_type(line, '{path}') NOT IN ('NULL') "
+        f"THEN json_extract_string(line, '{path}') END"
+    )
+
+
+def json_present(path: str) -> str:
+    """Whether a valid JSON line has a non-null value at ``path``."""
+    return f"(CASE WHEN NOT json_valid(line) THEN false ELSE coalesce(json_type(line, '{path}'), 'NULL') <> 'NULL' END)"

@@ -192,3 +192,23 @@ SELECT n.uid, n.user_name,
        {_COALESCED_LISTS}
 FROM ({_names_sql()}) n LEFT JOIN l USING (uid)
 """
+
+
+def top_phrases_by_rt_mean(spark: SparkSession, folder: str, k: int = FLAGSHIP_K) -> DataFrame:
+    """For each author, the k noun phrases of its own posts that earn the most retweets per use.
+
+    The phrase form of the flagship query: phrases come from the job's own tagging of
+    the raw text (closed-class lexicon and shape rules), ranked by the floored mean.
+    """
+    from ..operators import analysis as an
+    from ..operators import stats as st
+    from ..operators.tagger import closed_class_model
+    from .inputs import table
+
+    posts = clean(spark, folder).withColumn(an.DOC, an.text_key("tweet"))
+    terms = an.doc_terms(an.distinct_texts(posts), closed_class_model(spark), table(spark, folder, "stop_words"), kinds=("entity",))
+    stats = st.weighted_terms(posts, terms, an.DOC, ["uid"], ["rt"], ["entity"])
+    ranked = top_k(stats, ["uid"], k)
+    return ranked.select(
+        "uid", F.col("rank").cast("int").alias("rank"), "term", "total", "occurrences", F.col("score").cast("bigint")
+    )
