@@ -188,8 +188,13 @@ def stem_series(tokens: pd.Series) -> pd.Series:
 
 
 def stem_column(token):
-    """Column of stems, computed in Arrow batches by a pandas UDF."""
-    return F.pandas_udf(stem_series, T.StringType())(token)
+    """Column of stems, computed in Arrow batches by a pandas UDF.
+
+    The UDF is declared non-deterministic only to fence it in: otherwise the optimizer
+    infers filters on the stem (from the stop-word anti-join) and evaluates the Python
+    call on every token row instead of once per distinct word.
+    """
+    return F.pandas_udf(stem_series, T.StringType()).asNondeterministic()(token)
 
 
 def stem_vocabulary(tokens: DataFrame, token_col: str = "token") -> DataFrame:

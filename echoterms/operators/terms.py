@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import ascii_fold, is_wordlike
+from ..functions.text import WORDLIKE_PATTERN, ascii_fold, is_wordlike
 from .stemming import stem_vocabulary
 
 SEP = "\x01"
@@ -41,12 +41,50 @@ def keywords(tagged: DataFrame, stop_words: DataFrame, stems: DataFrame | None =
     )
 
 
-def _encoded(tagged: DataFrame, doc: str, keep_punctuation: bool) -> DataFrame:
-    rows = tagged if keep_punctuation else tagged.where(is_wordlike("token"))
-    tag = F.when(is_wordlike("token"), F.coalesce(F.col("tag"), F.lit(NO_TAG))).otherwise(F.lit(NO_TAG))
-    item = F.struct(F.col("pos"), F.concat(F.col("token"), F.lit(SEP), tag, F.lit(" ")).alias("item"))
-    return rows.groupBy(doc).agg(F.array_sort(F.collect_list(item)).alias("items")).select(
-        doc, F.array_join(F.transform("items", lambda e: e["item"]), "").alias("encoded")
+def tagged_arrays(tagged: DataFrame, doc: str = "tid") -> DataFrame:
+    """Each document's tagged tokens as one array in token order: ``doc, items``.
+
+    A document's tokens are bounded by its text length, so the collected group is small.
+    """
+    item = F.struct(F.col("pos"), F.col("token"), F.col("tag"))
+    return tagged.groupBy(doc).agg(F.array_sort(F.collect_list(item)).alias("items"))
+
+
+def _encode(items, keep_punctuation: bool):
+    def encode_one(e):
+        wordlike = e["token"].rlike(WORDLIKE_PATTERN)
+        tag = F.when(wordlike, F.coalesce(e["tag"], F.lit(NO_TAG))).otherwise(F.lit(NO_TAG))
+        return F.concat(e["token"], F.lit(SEP), tag, F.lit(" "))
+
+    kept = items if keep_punctuation else F.filter(items, lambda e: e["token"].rlike(WORDLIKE_PATTERN))
+    return F.array_join(F.transform(kept, encode_one), "")
+
+
+def phrases_from_arrays(per_doc: DataFrame, doc: str = "tid", keep_punctuation: bool = False) -> DataFrame:
+    """Greedy non-overlapping noun phrases from ``doc, items``: ``doc, pos, phrase``."""
+    found = F.regexp_extract_all(_encode(F.col("items"), keep_punctuation), F.lit(NOUN_PHRASE_PATTERN), 0)
+    phrases = F.transform(found, lambda m: F.rtrim(F.regexp_replace(m, "\\x01[^ ]* ", " ")))
+    return per_doc.select(doc, F.posexplode(phrases).alias("pos", "phrase")).select(
+        doc, F.col("pos").cast("int").alias("pos"), ascii_fold("phrase").alias("phrase")
+    )
+
+
+def keyword_candidates(per_doc: DataFrame, doc: str = "tid") -> DataFrame:
+    """Word-like tokens with a tag other than exactly 'NN': ``doc, pos, token``."""
+    keep = F.filter(
+        "items", lambda e: e["token"].rlike(WORDLIKE_PATTERN) & e["tag"].isNotNull() & (e["tag"] != "NN")
+    )
+    return per_doc.select(doc, F.explode(keep).alias("e")).select(doc, "e.pos", "e.token")
+
+
+def keywords_of(candidates: DataFrame, stop_words: DataFrame, stems: DataFrame, doc: str = "tid") -> DataFrame:
+    """Stem, drop stop-word stems, fold: ``doc, pos, keyword``."""
+    stops = stop_words.select(F.col("word").alias("stem"))
+    return (
+        candidates.join(stems, "token")
+        .join(stops, "stem", "left_anti")
+        .select(doc, "pos", ascii_fold("stem").alias("keyword"))
+        .where(F.length("keyword") > 0)
     )
 
 
@@ -56,13 +94,7 @@ def noun_phrases(tagged: DataFrame, doc: str = "tid", keep_punctuation: bool = F
     With ``keep_punctuation`` punctuation tokens stay in the sequence and match nothing,
     so no phrase crosses a sentence or clause boundary.
     """
-    found = F.regexp_extract_all(F.col("encoded"), F.lit(NOUN_PHRASE_PATTERN), 0)
-    phrases = F.transform(found, lambda m: F.rtrim(F.regexp_replace(m, "\\x01[^ ]* ", " ")))
-    return (
-        _encoded(tagged, doc, keep_punctuation)
-        .select(doc, F.posexplode(phrases).alias("pos", "phrase"))
-        .select(doc, F.col("pos").cast("int").alias("pos"), ascii_fold("phrase").alias("phrase"))
-    )
+    return phrases_from_arrays(tagged_arrays(tagged, doc), doc, keep_punctuation)
 
 
 def label_tokens(tagged_tokens: DataFrame) -> DataFrame:
