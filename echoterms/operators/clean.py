@@ -95,8 +95,20 @@ def clean_posts(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Validated posts: required fields present, time parsed to UTC, name folded, counts defaulted.
 
     Repeated rows and ids stay: a re-capture is another observation of engagement.
+    The plain null tests come first, so that the Parquet scan can skip data by them.
     """
-    return classify_posts(raw, extra).where(F.col("reason").isNull()).select(*CLEAN_POST_COLUMNS, *(extra or []))
+    present = (
+        F.col("delete").isNull()
+        & F.col("user.id").isNotNull()
+        & F.col("user.name").isNotNull()
+        & F.col("text").isNotNull()
+        & F.col("created_at").isNotNull()
+    )
+    return (
+        classify_posts(raw.where(present), extra)
+        .where(F.col("reason").isNull())
+        .select(*CLEAN_POST_COLUMNS, *(extra or []))
+    )
 
 
 def quarantine_posts(raw: DataFrame) -> DataFrame:
