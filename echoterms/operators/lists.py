@@ -50,12 +50,18 @@ def collect_lists(entries: DataFrame) -> DataFrame:
     )
 
 
-def merge_top_lists(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge stored all-time rows with new ones per uid, adding counts of equal terms.
+def merge_top_lists(stored: DataFrame, new: DataFrame, on: str = "uid") -> DataFrame:
+    """Merge stored all-time rows with new ones, adding counts of equal terms.
 
-    A uid's stored rows are pooled; the name is the new side's when present, else the
-    greatest stored name. One row per uid on either side; empty lists are empty arrays.
+    ``on='uid'`` (the default) matches authors by id with a full outer join: a uid's
+    stored rows are pooled, the name is the new side's when present, else the greatest
+    stored name, and there is one row per uid on either side. ``on='user_name'`` matches
+    by display name and keeps only names present on both sides, as an inner join does;
+    namesakes are pooled and the row takes the greatest new uid. Empty lists are empty
+    arrays.
     """
+    if on == "user_name":
+        return _merge_by_name(stored, new)
     entries = long_entries(stored).unionByName(long_entries(new))
     summed = entries.groupBy("uid", "list", "term").agg(F.sum("count").alias("count"))
     lists = collect_lists(summed)
@@ -69,3 +75,18 @@ def merge_top_lists(stored: DataFrame, new: DataFrame) -> DataFrame:
         F.coalesce("new_name", "stored_name").alias("user_name"),
         *[F.coalesce(F.col(c), F.array().cast(list_type_for(c))).alias(c) for c in LIST_NAMES],
     )
+
+
+def _merge_by_name(stored: DataFrame, new: DataFrame) -> DataFrame:
+    names = stored.select("user_name").join(new.select("user_name"), "user_name", "left_semi").distinct()
+    ids = new.join(names, "user_name", "left_semi").groupBy("user_name").agg(F.max("uid").alias("uid"))
+    stored_rows = stored.drop("uid").join(ids, "user_name")
+    new_rows = new.drop("uid").join(ids, "user_name")
+    entries = long_entries(stored_rows).unionByName(long_entries(new_rows))
+    summed = entries.groupBy("uid", "list", "term").agg(F.sum("count").alias("count"))
+    out = ids.join(collect_lists(summed), "uid", "left")
+    return out.select(
+        "uid",
+        "user_name",
+        *[F.coalesce(F.col(c), F.array().cast(list_type_for(c))).alias(c) for c in LIST_NAMES],
+    )

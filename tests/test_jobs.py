@@ -103,6 +103,18 @@ def test_merge_top_lists_small_case(spark):
     assert all(got[u][c] is not None for u in got for c in LIST_NAMES)
 
 
+def test_merge_top_lists_by_name_is_an_inner_match(spark):
+    empty = []
+    # Made-up rows for the test: author 1 is stored and new under one name, author 3 is new only.
+    stored = spark.createDataFrame([(1, "ann", [("a", 10)], *[empty] * 7)], ALL_TIME_TABLE)
+    new = spark.createDataFrame(
+        [(1, "ann", [("a", 1), ("b", 2)], *[empty] * 7), (3, "bob", [("c", 1)], *[empty] * 7)], ALL_TIME_TABLE
+    )
+    got = ls.merge_top_lists(stored, new, on="user_name").collect()
+    assert [(r["uid"], r["user_name"]) for r in got] == [(1, "ann")]
+    assert [(e[0], e[1]) for e in got[0]["rt_word_list"]] == [("a", 11), ("b", 2)]
+
+
 def test_stream_equals_batch_statistics(spark, small_dir):
     root = fresh()
     source = os.path.join(root, "in")
