@@ -129,3 +129,44 @@ def test_stream_equals_batch_statistics(spark, small_dir):
 
     batch = token_bucket_stats(clean_with_bucket(spark, small_dir, "tweet_batch"))
     assert same(streamed, batch.select(*streamed.columns))
+
+
+def test_save_processed_round_trip_by_bucket(spark, small_dir):
+    from echoterms.functions.time import base_bucket
+    from echoterms.plans.inputs import clean
+
+    back = jobs.save_processed(spark, small_dir)
+    rows = clean(spark, small_dir).withColumn("bucket_start", base_bucket("creation_date"))
+    assert same(back.select(*rows.columns), rows)
+    bucket = back.select("bucket_start").first()["bucket_start"]
+    plan = back.where(F.col("bucket_start") == bucket)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket_start" in plan
+
+
+def test_write_clustered_keeps_names_together(spark, small_dir):
+    back = jobs.write_clustered(spark, small_dir)
+    rows = rankings.period_top_table(spark, small_dir).where(F.col("grain") == 30).drop("grain")
+    assert same(back, rows.select(*back.columns))
+    files = back.select("user_name", F.input_file_name().alias("f")).distinct()
+    spread = files.groupBy("user_name").count().where("count > 1").count()
+    assert spread <= spark.sparkContext.defaultParallelism
+
+
+def test_compute_missing_users_adds_only_unstored_requested_authors(spark, small_dir):
+    added = jobs.compute_missing_users(spark, small_dir)
+    stored = table(spark, small_dir, "stored_top_lists").select("uid")
+    requested = table(spark, small_dir, "report_requests").where(F.col("uid").isNotNull()).select("uid")
+    assert added.join(stored, "uid", "left_semi").count() == 0
+    assert added.join(requested, "uid", "left_anti").count() == 0
+    assert added.groupBy("uid").count().where("count > 1").count() == 0
+
+
+def test_list_merge_adds_counts_per_term(spark, small_dir):
+    merged = jobs.incremental_list_merge(spark, small_dir)
+    stored = table(spark, small_dir, "stored_top_lists")
+    assert merged.groupBy("uid").count().where("count > 1").count() == 0
+    assert stored.select("uid").distinct().join(merged, "uid", "left_anti").count() == 0
+    ordered = merged.select(F.col("rt_entity_list.count").alias("c")).where(
+        F.expr("exists(sequence(1, greatest(size(c) - 1, 1)), i -> get(c, i - 1) < get(c, i))")
+    )
+    assert ordered.count() == 0

@@ -63,3 +63,23 @@ def test_report_filters_reach_the_scan(spark, small_dir):
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "EqualTo(user_name,Lumo Daily)" in pushed
     assert "ReadSchema: struct<uid:bigint,user_name:string,rt_entity_list:" in plan
+
+
+def test_json_folder_reader_keeps_declared_schema(spark, tmp_path):
+    from echoterms.operators.clean import clean_posts
+    from echoterms.sources.posts import read_posts_json, read_raw_lines
+
+    # Made-up capture lines for the test: one complete post, one delete notice, one broken line.
+    lines = [
+        '{"id": 1, "created_at": "Sun Oct 01 06:30:00 +0000 2017", "text": "a dog", "retweet_count": 3, '
+        '"favorite_count": 1, "user": {"id": 9, "name": "Ann"}}',
+        '{"delete": {"status": {"id": 1, "user_id": 9}}}',
+        "{broken",
+    ]
+    path = tmp_path / "capture.json"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    raw = read_posts_json(spark, str(path))
+    assert raw.schema["user"].dataType["id"].dataType.typeName() == "long"
+    posts = clean_posts(raw).collect()
+    assert [(p["tid"], p["uid"], p["user_name"], p["retweet_count"]) for p in posts] == [(1, 9, "Ann", 3)]
+    assert read_raw_lines(spark, str(path)).count() == 3
