@@ -24,12 +24,15 @@ def pooled_phrases(stored: DataFrame) -> DataFrame:
     ).select("user_name", "uid", "pos", F.col("e.entity").alias("phrase"), F.col("e.count").alias("total"))
 
 
-def top_phrases_by_name(stored: DataFrame, n: int = TOP_PHRASES) -> DataFrame:
-    """Per name, the n entries with the highest totals pooled over all rows with that name.
+def top_phrases_by_name(stored: DataFrame, n: int = TOP_PHRASES, order: str = "total") -> DataFrame:
+    """Per name, the first n entries pooled over all rows with that name.
 
-    Equal phrases of different rows stay separate entries.
+    ``order='total'`` ranks by total (highest first, then uid, then list position);
+    ``order='stored'`` keeps the stored list order, row by row in uid order. Equal phrases
+    of different rows stay separate entries.
     """
-    w = Window.partitionBy("user_name").orderBy(F.desc("total"), F.asc("uid"), F.asc("pos"))
+    keys = [F.asc("uid"), F.asc("pos")]
+    w = Window.partitionBy("user_name").orderBy(*([F.desc("total")] if order == "total" else []), *keys)
     ranked = pooled_phrases(stored).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("user_name", F.col("rank").cast("int").alias("rank"), "uid", "phrase", "total")
 
@@ -47,10 +50,16 @@ def bucket_leaders(month_rows: DataFrame, min_entries: int = SERIES_MIN_ENTRIES)
     )
 
 
-def period_leaders(month_rows: DataFrame, since: dt.date, min_entries: int = SERIES_MIN_ENTRIES) -> DataFrame:
-    """Per name: leading phrases of buckets starting strictly after ``since``, newest first."""
+def period_leaders(
+    month_rows: DataFrame, since: dt.date, min_entries: int = SERIES_MIN_ENTRIES, newest_first: bool = True
+) -> DataFrame:
+    """Per name: leading phrases of buckets starting strictly after ``since``, newest first.
+
+    ``newest_first=False`` lists the buckets oldest first instead.
+    """
     rows = bucket_leaders(month_rows.where(F.col("creation_date") > F.lit(since)), min_entries)
-    w = Window.partitionBy("user_name").orderBy(F.desc("creation_date"), F.asc("uid"))
+    by_date = F.desc("creation_date") if newest_first else F.asc("creation_date")
+    w = Window.partitionBy("user_name").orderBy(by_date, F.asc("uid"))
     return rows.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "user_name", "rank", "uid", "creation_date", "month_label", "phrase", "total"
     )

@@ -118,3 +118,23 @@ def test_reports_for_the_name(spark, tables):
     series = rp.period_leaders(months, dt.date(2016, 1, 1)).collect()
     assert [(r["month_label"], r["phrase"], r["total"]) for r in series] == [("2017-09", "rain", 16)]
     assert rp.period_leaders(months, dt.date(2017, 9, 19)).count() == 0
+    both = rp.period_leaders(months, dt.date(2016, 1, 1), min_entries=1, newest_first=False).collect()
+    assert [r["creation_date"] for r in both if r["uid"] == 1][0] == d("2017-09-19")
+    stored_order = rp.top_phrases_by_name(stored, order="stored").orderBy("rank").collect()
+    assert [(r["uid"], r["phrase"]) for r in stored_order] == [
+        (1, "rain"), (1, "a dog"), (1, "the park"), (1, "snow"), (2, "tea")
+    ]
+
+
+def test_single_author_report_binds_form_values(spark, tables):
+    rows = [(r["uid"], r["user_name"], r["creation_date"], r["rt_entity_list"]) for k, r in tables.items() if k[0] == "30"]
+    # Made-up form value with a quote, to show it is bound, not spliced into the text.
+    rows.append((3, "O'Brien", d("2018-01-01"), [("x", 1), ("y", 1)]))
+    months = spark.createDataFrame(
+        rows, "uid bigint, user_name string, creation_date date, rt_entity_list array<struct<entity:string,count:bigint>>"
+    )
+    months.createOrReplaceTempView("month_rows_for_test")
+    got = rp.report_for_author(spark, "month_rows_for_test", "Anne", dt.date(2016, 1, 1)).collect()
+    assert [(r["month_label"], r["phrase"], r["total"]) for r in got] == [("2017-09", "rain", 16)]
+    quoted = rp.report_for_author(spark, "month_rows_for_test", "O'Brien", dt.date(2017, 1, 1)).collect()
+    assert [(r["phrase"], r["total"]) for r in quoted] == [("x", 1)]
