@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..functions.time import base_bucket
 from ..operators import periods as pr
+from ..operators import results as rs
 from ..operators import stats as st
 from ..operators import terms as tm
 from . import duck
@@ -39,18 +40,19 @@ def bucket_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     return st.weighted_terms(posts, labelled_doc_terms(spark, folder), "tid", ["uid", "bucket_start"])
 
 
-def _periods(spark: SparkSession, folder: str) -> DataFrame:
-    return st.bucket_periods(pr.user_buckets(clean(spark, folder)), [90, 365])
+def _rollup(spark: SparkSession, folder: str, grain: str) -> DataFrame:
+    periods = rs.bucket_periods(pr.user_buckets(clean(spark, folder)), (grain,))
+    return rs.grain_stats(bucket_term_stats(spark, folder), periods).drop("grain")
 
 
 def rollup_90d(spark: SparkSession, folder: str) -> DataFrame:
     """Term statistics per author and 90-day period from the author's first bucket."""
-    return st.rollup(bucket_term_stats(spark, folder), _periods(spark, folder), 90)
+    return _rollup(spark, folder, "90")
 
 
 def rollup_365d(spark: SparkSession, folder: str) -> DataFrame:
     """Term statistics per author and 365-day period, moving whole buckets."""
-    return st.rollup(bucket_term_stats(spark, folder), _periods(spark, folder), 365)
+    return _rollup(spark, folder, "365")
 
 
 def rollup_all_time(spark: SparkSession, folder: str) -> DataFrame:
