@@ -51,10 +51,10 @@ SELECT uid, CAST(rank AS INTEGER) AS rank, term, total, occurrences, score FROM
 
 
 def _labelled(spark: SparkSession, folder: str):
-    from ..operators.periods import user_buckets
-    from .stats import bucket_term_stats
+    """Author buckets (checkpointed once) and 30-day term statistics of labelled posts."""
+    from .stats import bucket_term_stats, checkpointed_buckets
 
-    return user_buckets(clean(spark, folder)), bucket_term_stats(spark, folder)
+    return checkpointed_buckets(spark, folder), bucket_term_stats(spark, folder)
 
 
 def top_terms_by_period(spark: SparkSession, folder: str) -> DataFrame:

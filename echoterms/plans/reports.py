@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from ..functions.time import valid_iso_date
 from ..operators import reports as rp
 from ..operators import results
-from ..operators.periods import user_buckets
-from .inputs import clean, raw_posts, table
-from .stats import bucket_term_stats
+from .inputs import raw_posts, table
+from .stats import bucket_term_stats, checkpointed_buckets
 
 LEADERS_SINCE = dt.date(2018, 1, 1)
 MONTHS_ONLY = replace(results.FULL, grains=("30",))
@@ -21,7 +20,7 @@ MONTHS_ONLY = replace(results.FULL, grains=("30",))
 
 def month_table(spark: SparkSession, folder: str) -> DataFrame:
     """The 30-day result rows (eight lists) built from labelled posts."""
-    buckets = user_buckets(clean(spark, folder))
+    buckets = checkpointed_buckets(spark, folder)
     return results.result_tables(buckets, bucket_term_stats(spark, folder), MONTHS_ONLY).drop("grain")
 
 

@@ -11,6 +11,7 @@ from ..operators import periods as pr
 from ..operators import results as rs
 from ..operators import stats as st
 from ..operators import terms as tm
+from ..session import checkpoint_root
 from . import duck
 from .inputs import BATCH, clean, table
 from .text import EXTRACT_NOUN_PHRASES_SQL
@@ -40,8 +41,18 @@ def bucket_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     return st.weighted_terms(posts, labelled_doc_terms(spark, folder), "tid", ["uid", "bucket_start"])
 
 
+def checkpointed_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_buckets`` of the clean posts, checkpointed to the shared folder.
+
+    Periods, first buckets and display names all read it; without the checkpoint each
+    of them would scan and clean the raw posts again.
+    """
+    checkpoint_root(spark)
+    return pr.user_buckets(clean(spark, folder)).checkpoint(eager=True)
+
+
 def _rollup(spark: SparkSession, folder: str, grain: str) -> DataFrame:
-    periods = rs.bucket_periods(pr.user_buckets(clean(spark, folder)), (grain,))
+    periods = rs.bucket_periods(checkpointed_buckets(spark, folder), (grain,))
     return rs.grain_stats(bucket_term_stats(spark, folder), periods).drop("grain")
 
 
