@@ -44,7 +44,7 @@ def test_resume_after_partial_batch_counts_nothing_twice(spark, small_dir):
         bt.clean_posts(dump), stops, bt.closed_class_model(spark), rs.LEAN
     )
     # A run that stopped after writing its state but before committing results.
-    bt._write_state(stats, bt._state_path(root, "term_stats"), "dump")
+    bt._write_state(stats, bt._state_path(root, "term_stats"), "dump", "stopped-attempt")
     assert bt.apply_batch(spark, dump, stops, root, "dump")
     one = bt.run_batch(spark, dump, stops, fresh(), rs.LEAN, "upsert")
     assert same(one, bt.stored_tables(spark, root))
