@@ -83,3 +83,27 @@ def test_json_folder_reader_keeps_declared_schema(spark, tmp_path):
     posts = clean_posts(raw).collect()
     assert [(p["tid"], p["uid"], p["user_name"], p["retweet_count"]) for p in posts] == [(1, 9, "Ann", 3)]
     assert read_raw_lines(spark, str(path)).count() == 3
+
+
+def test_in_place_tagging_equals_row_tagging(spark, small_dir):
+    from echoterms.operators import analysis as an
+    from echoterms.plans import inputs
+
+    texts = an.distinct_texts(inputs.clean(spark, small_dir))
+    model = tg.closed_class_model(spark)
+    rows = tm.tagged_arrays(an.tagged_tokens(texts, model), "doc")
+    arrays = tg.tag_texts_in_place(texts, ["doc"], F.col("text"), model.lexicon)
+
+    def flat(df):
+        return df.select("doc", F.explode("items").alias("e")).select("doc", "e.pos", "e.token", "e.tag")
+
+    assert flat(rows).exceptAll(flat(arrays)).count() == 0
+    assert flat(arrays).exceptAll(flat(rows)).count() == 0
+
+
+def test_tagged_tokens_cover_exactly_the_tokens(spark, small_dir):
+    tagged = text.tag_tokens(spark, small_dir)
+    tokens = text.tokenize_posts(spark, small_dir)
+    assert tagged.where(F.col("token").isNull() | F.col("tag").isNull()).count() == 0
+    assert tagged.select("tid", "pos", "token").exceptAll(tokens).count() == 0
+    assert tokens.exceptAll(tagged.select("tid", "pos", "token")).count() == 0
