@@ -170,3 +170,16 @@ def test_list_merge_adds_counts_per_term(spark, small_dir):
         F.expr("exists(sequence(1, greatest(size(c) - 1, 1)), i -> get(c, i - 1) < get(c, i))")
     )
     assert ordered.count() == 0
+
+
+def test_batch_without_clean_posts_changes_nothing(spark, small_dir):
+    dump, stops = raw_posts(spark, small_dir).limit(80), table(spark, small_dir, "stop_words")
+    notices = raw_posts(spark, small_dir).where(F.col("delete").isNotNull())
+    root = fresh()
+    assert bt.apply_batch(spark, notices, stops, root, "first")
+    assert bt.stored_tables(spark, root).count() == 0
+    assert bt.apply_batch(spark, dump, stops, root, "dump")
+    before = bt.stored_tables(spark, root).count()
+    assert bt.apply_batch(spark, notices, stops, root, "notices")
+    assert not bt.apply_batch(spark, notices, stops, root, "notices")
+    assert before == bt.stored_tables(spark, root).count() > 0
