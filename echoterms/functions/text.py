@@ -12,12 +12,12 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A link is 'https:' in any letter case plus the run of non-white-space after it.
-URL_PATTERN = r"(?i)https:\S*"
+# A link is 'https:' in any letter case plus the run of characters after it that are no white space, Unicode's included.
+URL_PATTERN = r"(?i)https:[^\s\p{IsWhite_Space}]*"
 # A token is a maximal run of Unicode letters, Unicode digits and underscore.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 # A sentence starts with a character other than . ! ? or white space and runs to the next . ! or ?
-SENTENCE_PATTERN = r"[^.!?\s][^.!?]*"
+SENTENCE_PATTERN = r"[^.!?\s\p{IsWhite_Space}][^.!?]*"
 # A token is punctuation when it holds no letter, digit or underscore.
 WORDLIKE_PATTERN = r"[\p{L}\p{N}_]"
 

@@ -85,11 +85,10 @@ FROM ({STRIP_URLS_SQL}) s LEFT JOIN (
 
 def ngram_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Bigram and trigram statistics per author over all time."""
-    posts = clean(spark, folder).select("uid", "tweet", "retweet_count", "favorite_count")
-    toks = tx.post_tokens("tweet")
+    posts = clean(spark, folder).select("uid", "retweet_count", "favorite_count", tx.post_tokens("tweet").alias("tokens"))
     per_n = []
     for n in (2, 3):
-        stats = token_weighted(posts, tx.ngrams(toks, n), ["uid"], term="ngram")
+        stats = token_weighted(posts, tx.ngrams(F.col("tokens"), n), ["uid"], term="ngram")
         per_n.append(stats.select("uid", "metric", F.lit(n).alias("n"), "ngram", "total", "occurrences"))
     return per_n[0].unionByName(per_n[1])
 
@@ -151,7 +150,7 @@ def media_hashtag_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per post: whether media is attached and how many hashtags it carries."""
     raw = raw_posts(spark, folder).where(F.col("id").isNotNull() & F.col("delete").isNull())
     media = F.coalesce(F.size("entities.media") > 0, F.lit(False))
-    tags = F.coalesce(F.size("entities.hashtags"), F.lit(0))
+    tags = F.size(F.coalesce("entities.hashtags", F.array()))
     return raw.groupBy(F.col("id").alias("tid")).agg(
         F.max(media).alias("media_attached"), F.max(tags).cast("int").alias("hashtag_count")
     )

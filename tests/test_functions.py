@@ -104,3 +104,9 @@ def test_valid_iso_date(spark):
     assert one(spark, "2017-02-28", tm.valid_iso_date("x")) == dt.date(2017, 2, 28)
     for bad in ["2017-02-30", "10/01/2017", "", "2017-2-3"]:
         assert one(spark, bad, tm.valid_iso_date("x")) is None
+
+
+def test_links_end_at_unicode_white_space(spark):
+    """The texts are made up; the third character of the second gap is an ideographic space."""
+    df = spark.createDataFrame([("a https://t.co/x\u3000\u65e5\u672c b",)], "t string")
+    assert df.select(tx.strip_urls("t")).first()[0] == "a \u3000\u65e5\u672c b"
