@@ -18,19 +18,15 @@ def _field(column: str) -> str:
 
 def long_entries(rows: DataFrame) -> DataFrame:
     """Every entry of every list: ``uid, list, term, count``; null lists count as empty."""
-    parts = []
-    for c in LIST_NAMES:
-        parts.append(
-            rows.select(
-                "uid",
-                F.lit(c).alias("list"),
-                F.explode(F.coalesce(F.col(c), F.array().cast(list_type_for(c)))).alias("e"),
-            ).select("uid", "list", F.col(f"e.{_field(c)}").alias("term"), F.col("e.count").alias("count"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lists = [
+        F.struct(F.lit(c).alias("list"), F.transform(c, _entry_reader(_field(c))).alias("entries")) for c in LIST_NAMES
+    ]
+    one = rows.select("uid", F.explode(F.array(*lists)).alias("l")).select("uid", "l.list", F.explode("l.entries").alias("e"))
+    return one.select("uid", "list", "e.term", "e.count")
+
+
+def _entry_reader(field: str):
+    return lambda e: F.struct(e[field].alias("term"), e["count"].alias("count"))
 
 
 def _sorter(field: str):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.clean import clean_posts
+from ..session import work_folder
+from ..sources import tables as tb
 from ..sources.posts import read_raw_posts, read_table, table_path
 
 DUMP = "tweet_dump"
@@ -21,3 +23,10 @@ def clean(spark: SparkSession, folder: str, name: str = DUMP, extra: list[str] |
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as the table ``name`` in a fresh result folder, and read back from it."""
+    root = work_folder(df.sparkSession, name)
+    tb.commit(df.sparkSession, df, root, name)
+    return tb.read_current(df.sparkSession, root, name, df.schema)

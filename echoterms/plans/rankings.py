@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import post_tokens
@@ -57,6 +57,25 @@ def _labelled(spark: SparkSession, folder: str):
     return checkpointed_buckets(spark, folder), bucket_term_stats(spark, folder)
 
 
+def hashtag_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every author's hashtags, ranked by retweets per use."""
+    posts = clean(spark, folder, extra=["entities"]).where("retweet_count > 0")
+    uses = posts.select("uid", "retweet_count", F.explode("entities.hashtags.text").alias("hashtag")).where("hashtag <> ''")
+    stats = uses.groupBy("uid", "hashtag").agg(F.sum("retweet_count").alias("total"), F.count("*").alias("occurrences"))
+    order = Window.partitionBy("uid").orderBy(F.desc("score"), F.desc("total"), "hashtag")
+    ranked = stats.withColumn("score", F.expr("total div occurrences")).withColumn("rank", F.row_number().over(order))
+    return ranked.select("uid", "rank", "hashtag", "total", "occurrences", "score")
+
+
+HASHTAG_ENGAGEMENT_SQL = f"""
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY total // occurrences DESC, total DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, total, occurrences, total // occurrences AS score
+FROM (SELECT uid, hashtag, CAST(sum(retweet_count) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS occurrences
+      FROM (SELECT uid, retweet_count, unnest(entities.hashtags).text AS hashtag FROM ({duck.clean()}) WHERE retweet_count > 0)
+      WHERE hashtag <> '' GROUP BY uid, hashtag)
+"""
+
+
 def top_terms_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 terms by mean engagement in all four rankings, per author period at 30, 90 and 365 days."""
     buckets, stats = _labelled(spark, folder)

@@ -12,16 +12,16 @@ from ..functions.time import valid_iso_date
 from ..operators import reports as rp
 from ..operators import results
 from .inputs import raw_posts, table
-from .stats import bucket_term_stats, checkpointed_buckets
+from .stats import bucket_phrase_stats, checkpointed_buckets
 
 LEADERS_SINCE = dt.date(2018, 1, 1)
-MONTHS_ONLY = replace(results.FULL, grains=("30",))
+RETWEET_PHRASES = replace(results.FULL, grains=("30",), metrics=("rt",), kinds=("entity",))
 
 
 def month_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The 30-day result rows (eight lists) built from labelled posts."""
+    """The 30-day result rows of labelled posts with the retweet phrases alone, which is all that reports read."""
     buckets = checkpointed_buckets(spark, folder)
-    return results.result_tables(buckets, bucket_term_stats(spark, folder), MONTHS_ONLY).drop("grain")
+    return results.result_tables(buckets, bucket_phrase_stats(spark, folder), RETWEET_PHRASES).drop("grain")
 
 
 def report_top_phrases(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,13 @@ def bucket_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     return st.weighted_terms(posts, labelled_doc_terms(spark, folder), "tid", ["uid", "bucket_start"])
 
 
+def bucket_phrase_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The noun phrases of ``bucket_term_stats`` by retweets alone; no stemmer runs."""
+    phrases = tm.noun_phrases(tm.label_tokens(table(spark, folder, "tagged_tokens")))
+    posts = clean_with_bucket(spark, folder).where(F.col("tid").isNotNull())
+    return st.weighted_terms(posts, tm.term_counts(None, phrases), "tid", ["uid", "bucket_start"], ["rt"], ["entity"])
+
+
 def checkpointed_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """``user_buckets`` of the clean posts, checkpointed to the shared folder.
 
