@@ -77,8 +77,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             h0, h1, s0, s1 = chunk_hash(chunk)
             yield row_id, doc_id, n_chars, sha, len(chunk), (part, h0, h1, s0, s1)
 
-    text = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), normalised(F.col("text")).alias("text"))
-    row = text.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "n_chars", F.sha2("text", 256).alias("text_sha256"), _chunks(F.col("text")))
+    text = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), normalised(F.col("text")).alias("text"))
+    row = text.select("row_id", "doc_id", "n_chars", F.sha2("text", 256).alias("text_sha256"), _chunks(F.col("text")))
     schema = "row_id long, doc_id long, n_chars long, text_sha256 string, n_bytes long, piece struct<part:int,h0:long,h1:long,s0:long,s1:long>"
     hashed = map_rows(row.withColumn("chunk", F.col("chunk").cast("binary")), run, schema)
     parts = hashed.groupBy("row_id", "doc_id", "n_chars", "text_sha256").agg(F.sum("n_bytes").alias("n_bytes"), F.collect_list("piece").alias("parts"))

@@ -20,7 +20,7 @@ def spark():
 @pytest.fixture(scope="session")
 def odd_rows():
     """Texts invented for the tests: nulls, blanks, copies, near copies, shared passages, accents and one very long text."""
-    long = " ".join(f"w{i * i % 977}x{i % 13}" for i in range(9000))
+    long = " ".join(f"w{i * i % 977}x{i % 13}" for i in range(20_000))
     return [
         (7, None), (3, None), (5, ""), (11, " \n\t "), (2, "One"), (4, "one"), (6, "a b"),
         (20, f"intro one {PASSAGE} tail"), (21, f"{PASSAGE} other end"), (22, f"x {PASSAGE}"), (23, PASSAGE.replace("word30", "changed")),
