@@ -12,8 +12,6 @@ from echoterms.session import work_folder
 from .frames import map_rows
 
 START, GAP = b"WARC/1.1\r\n", b"\r\n\r\n"
-#: Between two records; as a line separator it lets Spark's text reader stream an archive record by record.
-BETWEEN = GAP + START
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32_DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: Bytes of a record's block beyond which it goes on in continuation records, and of an HTTP chunk.
@@ -106,14 +104,18 @@ def parse(record: bytes) -> tuple[dict[str, str], bytes, int]:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of gzipped archives, one row each, continuation records under their origin's id.
 
-    A payload may itself hold what looks like the start of a record; the record then lacks bytes by its
-    Content-Length, and the next piece of the file is put back.
+    Spark's text reader streams the files piece by piece, with a record's first line as the separator. That
+    line must not begin with line breaks: they may follow others, and the reader can then miss it. A payload
+    may itself hold such a line; the record then lacks bytes by its Content-Length, and the next piece of
+    the file is put back.
     """
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         held, file = b"", None
         for name, piece in rows:
-            held = held + BETWEEN + piece if held and name == file else piece
+            if not held and not piece:
+                continue  # before a file's first record
+            held = held + START + piece if held and name == file else piece
             file = name
             fields, block, lacks = parse(held)
             if lacks > 0:
@@ -124,7 +126,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             refers_to = fields.get("warc-refers-to")
             yield origin.strip("<>"), fields.get("warc-type"), segment or 1, total, refers_to and refers_to.strip("<>"), fields.get("warc-payload-digest"), block
 
-    text = spark.read.option("lineSep", BETWEEN.decode()).text(path)
+    text = spark.read.option("lineSep", START.decode()).text(path)
     pieces = text.select("_metadata.file_path", F.col("value").cast("binary"))
     schema = "record_id string, record_type string, segment int, total long, refers_to string, digest string, block binary"
     return map_rows(pieces, run, schema, 64)
