@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,7 +17,19 @@ from tokenizers import Tokenizer
 from .frames import map_rows
 
 #: Distinct words whose ids a task keeps; the rest are encoded again when they recur.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 300_000
+#: A full stop or comma that ends a word.
+WORD_END = re.compile(rb"(?<=[a-z])[.,](?!\S)")
+
+
+#: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from 256 on.
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def is_plain(word: bytes) -> bool:
+    """Whether a word has only lower-case Latin letters, which no step before the merges would change or split."""
+    text = word.decode()
+    return text.isalpha() and max(text) < "\u0250" and text == text.lower()
 
 
 @dataclass(frozen=True)
@@ -30,8 +44,8 @@ class Limits:
 class Encoder:
     """Token ids of texts, as little-endian 32-bit bytes.
 
-    The vocabulary drops white space and never joins across it, so texts are encoded word by word and
-    frequent words only once.
+    The vocabulary ignores letter case, drops white space and never joins across it, nor a letter with
+    a full stop or comma. So texts are encoded word by word, and frequent words only once.
     """
 
     def __init__(self, path: str, end: int) -> None:
@@ -41,10 +55,15 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text and the end token."""
-        words = [text.split() for text in texts]
+        words = [WORD_END.sub(rb" \g<0>", text.lower()).split() for text in texts]
         new = list({w for ws in words for w in ws if w not in self.kept})
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.kept.others = {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(new, coded, strict=True)}
+        plain = {w for w in new if is_plain(w)}
+        rest = [w for w in new if w not in plain]
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.kept.others = {w: array("I", c.ids).tobytes() for w, c in zip(rest, coded, strict=True)}
+        merge = self.tokenizer.model.tokenize
+        for w in plain:
+            self.kept.others[w] = array("I", [t.id for t in merge(w.decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
         out = [b"".join(map(self.kept.__getitem__, ws)) + self.end for ws in words]
         if len(self.kept) < WORDS_KEPT:
             self.kept |= self.kept.others
@@ -118,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, limits: Limits
     Pieces carry their place in the document (start, length, doc_tokens), the CRC-32 of their ids, and
     their place in the packing (sequence_id, offset). Each task packs its own documents, ``pool`` of
     them at a time; what is left over joins the next pool, so only a task's last few sequences are short.
-    ``tokenizer`` is the vocabulary's path on every worker; it must drop white space.
+    ``tokenizer`` is the vocabulary's path on every worker; it must ignore case and drop white space.
     """
     held = limits or Limits()
 
