@@ -54,7 +54,7 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
 
-def log_count_ratios(labelled: DataFrame, smooth: float = 2.0) -> np.ndarray:
+def log_count_ratios(labelled: DataFrame, smooth: float = 20.0) -> np.ndarray:
     """log of how much likelier a feature is in label-1 texts, from all rows of ``labelled(text, label)``.
 
     Smoothing follows the labels' shares, so an unseen feature has ratio zero. The driver gets one row
@@ -80,7 +80,7 @@ def log_count_ratios(labelled: DataFrame, smooth: float = 2.0) -> np.ndarray:
     return ratios
 
 
-def fit(labelled: DataFrame, rows_per_label: int = 1500, rounds: int = 200, decay: float = 1e-4) -> Model:
+def fit(labelled: DataFrame, rows_per_label: int = 800, rounds: int = 200, decay: float = 1e-4) -> Model:
     """Train on ``labelled(doc_id, text, label)``.
 
     The log-count ratios come from every row. The weights are fitted by logistic regression on at most
