@@ -35,7 +35,7 @@ def rare_prefixes(windows: DataFrame, docs: DataFrame) -> DataFrame:
     A window lies in a document only with all its words, so one of them is all the prefix that exact
     containment needs, and the rarest gives the fewest candidates.
     """
-    known = windows.select(F.explode("window").alias("word")).distinct()
+    known = written(windows.select(F.explode("window").alias("word")).distinct(), "benchmark-words")  # stored, its size is known
     counts = docs.select(F.explode("w").alias("word")).join(known, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
     placed = windows.select("window", "items", F.posexplode("window").alias("place", "word")).join(counts, "word", "left")
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "place")).alias("r")
@@ -49,7 +49,8 @@ def occurrences(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
     A candidate must leave room for the whole window before and after its rare word, and its words must
     then be the window's. Words alone are shuffled for large benchmarks; small ones are broadcast by size.
     """
-    prefixes = written(rare_prefixes(item_windows(items, length), docs), "benchmark-windows")
+    windows = written(item_windows(items, length), "benchmark-windows")
+    prefixes = written(rare_prefixes(windows, docs), "benchmark-prefixes")
     found = docs.select("doc_id", F.size("w").alias("n"), F.posexplode("w").alias("at", "word")).join(prefixes, "word")
     start = F.col("at") - F.col("place")
     found = found.select("doc_id", "n", start.alias("start"), "window", "items").where("start >= 0 and start + size(window) <= n")
