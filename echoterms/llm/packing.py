@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -18,18 +17,18 @@ from .frames import map_rows
 
 #: Distinct words whose ids a task keeps; the rest are encoded again when they recur.
 WORDS_KEPT = 300_000
-#: A full stop or comma that ends a word.
-WORD_END = re.compile(rb"(?<=[a-z])[.,](?!\S)")
-
-
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from 256 on.
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
-def is_plain(word: bytes) -> bool:
-    """Whether a word has only lower-case Latin letters, which no step before the merges would change or split."""
+def plain(word: bytes) -> str | None:
+    """A word's byte characters if it has only lower-case Latin letters, which no step before the merges would change or split."""
+    if word.isalpha():
+        return word.decode()
     text = word.decode()
-    return text.isalpha() and max(text) < "\u0250" and text == text.lower()
+    if text.isalpha() and max(text) < "\u0250" and text == text.lower():
+        return word.decode("latin-1").translate(BYTE_CHARACTERS)
+    return None
 
 
 @dataclass(frozen=True)
@@ -52,23 +51,29 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end], "<u4").tobytes()
         self.kept = _Words()
+        self.stops = {mark[0]: coded for mark, coded in self._coded({b".", b","}).items()}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text and the end token."""
-        words = [WORD_END.sub(rb" \g<0>", text.lower()).split() for text in texts]
-        new = list({w for ws in words for w in ws if w not in self.kept})
-        plain = {w for w in new if is_plain(w)}
-        rest = [w for w in new if w not in plain]
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        self.kept.others = {w: array("I", c.ids).tobytes() for w, c in zip(rest, coded, strict=True)}
-        merge = self.tokenizer.model.tokenize
-        for w in plain:
-            self.kept.others[w] = array("I", [t.id for t in merge(w.decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
+        words = [text.lower().split() for text in texts]
+        new = {w for w in set().union(*words) if w not in self.kept}
+        stopped = {w for w in new if w[-1] in self.stops and w[-2:-1].isalpha()}
+        new = (new - stopped) | {w[:-1] for w in stopped if w[:-1] not in self.kept}
+        self.kept.others = self._coded(new)
+        self.kept.others |= {w: self.kept[w[:-1]] + self.stops[w[-1]] for w in stopped}
         out = [b"".join(map(self.kept.__getitem__, ws)) + self.end for ws in words]
         if len(self.kept) < WORDS_KEPT:
             self.kept |= self.kept.others
         return out
 
+    def _coded(self, words: set[bytes]) -> dict[bytes, bytes]:
+        merge = self.tokenizer.model.tokenize
+        letters = {w: plain(w) for w in words}
+        rest = [w for w, text in letters.items() if text is None]
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        out = {w: array("I", c.ids).tobytes() for w, c in zip(rest, coded, strict=True)}
+        return out | {w: array("I", [t.id for t in merge(text)]).tobytes() for w, text in letters.items() if text is not None}
+
 
 class _Words(dict):
     """Ids of the words met early, which holds the frequent ones; ``others`` has the rest of the current texts."""
