@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from .frames import components, map_rows, written
 
@@ -15,16 +18,20 @@ from .frames import components, map_rows, written
 #: with probability 1 - (1 - 0.8 ** 3) ** 12, over 0.9998.
 SHINGLE, ROWS, BANDS = 8, 3, 12
 SIMILARITY = 0.8
+#: Lines before it in a band's order that a line is compared with.
+NEIGHBOURS = 4
+#: Characters of lines that are compared in one go.
+COMPARED_AT_ONCE = 1_000_000
 _RANDOM = np.random.default_rng(7)
 MULTIPLIERS = _RANDOM.integers(0, 1 << 32, ROWS * BANDS, np.uint32) | np.uint32(1)
 OFFSETS = _RANDOM.integers(0, 1 << 32, ROWS * BANDS, np.uint32)
 PRIME = 0x100000001B3
 
 
-def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def shingles(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the character shingles of lines, one after another, and each line's first place.
 
-    A line shorter than a shingle has one, padded with zeros.
+    A line shorter than a shingle has one, padded with zeros; no line is empty.
     """
     pad = "\0" * (SHINGLE - 1)
     chars = np.frombuffer((pad.join(lines) + pad).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -53,13 +60,20 @@ def bands(lines: list[str]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def jaccard(a: str, b: str) -> float:
-    """Similarity of two lines' sets of character shingles."""
-    x, y = (np.unique(shingles([line])[0]) for line in (a, b))
-    both = np.concatenate([x, y])
+def similarities(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """The Jaccard similarity of the shingle sets of each pair of lines, for up to 256 pairs at once."""
+    sets = []
+    for lines in (left, right):
+        hashes, starts = shingles(lines)
+        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(np.r_[starts, len(hashes)]))
+        hashes = hashes >> np.uint64(8) | pair << np.uint64(56)
+        hashes.sort()
+        sets.append(hashes[np.r_[True, hashes[1:] != hashes[:-1]]])
+    both = np.concatenate(sets)
     both.sort()
-    shared = int((both[1:] == both[:-1]).sum())
-    return shared / (len(both) - shared)
+    every = np.bincount(both >> np.uint64(56), minlength=len(left))
+    shared = np.bincount(both[1:][both[1:] == both[:-1]] >> np.uint64(56), minlength=len(left))
+    return shared / (every - shared)
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -83,27 +97,32 @@ def _band_keys(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """Candidate links (a, b) of marks that share a band's key: each with the key's first and with its neighbour.
+    """Candidate links (a, b) of marks that share a band's key: each with the key's first and its ``NEIGHBOURS``.
 
-    That is at most two links per row however many lines share a key. Similar lines share several bands,
-    and each band sorts its members by a mix of its own, so they meet in different company.
+    Up to ``NEIGHBOURS`` + 2 lines with a key are thus all compared, and the links grow with the rows however
+    many share one. Similar lines share several bands, and each band sorts its members by a mix of its own,
+    so they meet in different company.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, first, last = None, 0, 0
+        keys, marks, firsts = (np.empty(0, np.int64) for _ in range(3))  # the last rows before a batch
         for batch in batches:
-            keys, marks = (c.to_numpy() for c in batch.columns)
-            if not len(keys):
+            if not batch.num_rows:
                 continue
-            new = np.r_[keys[0] != key if key is not None else True, keys[1:] != keys[:-1]]
-            start = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-            firsts = np.where(start >= 0, marks[start], first)
-            before = np.r_[marks[:1] if new[0] else [last], marks[:-1]]
-            rest = ~new
-            a, b = np.r_[firsts[rest], before[rest]], np.r_[marks[rest], marks[rest]]
-            key, first, last = keys[-1], int(firsts[-1]), int(marks[-1])
-            real = a != b
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[real]), pa.array(np.maximum(a, b)[real])], ["a", "b"])
+            held = len(keys)
+            keys, marks = (np.concatenate([old, c.to_numpy()]) for old, c in zip((keys, marks), batch.columns, strict=True))
+            new = np.r_[True, keys[1:] != keys[:-1]]
+            firsts = np.r_[firsts, marks[held:]]
+            start = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+            firsts = firsts[start]
+            links = [np.stack([firsts[held:], marks[held:]])]
+            for gap in range(1, NEIGHBOURS + 1):
+                at = np.arange(max(held, gap), len(keys))
+                at = at[keys[at] == keys[at - gap]]
+                links.append(np.stack([marks[at - gap], marks[at]]))
+            a, b = np.sort(np.concatenate(links, axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+            keys, marks, firsts = (c[-NEIGHBOURS:] for c in (keys, marks, firsts))
 
     dealt = keys.repartition("key").sortWithinPartitions("key", F.xxhash64("key", "mark"))
     return dealt.select("key", "mark").mapInArrow(run, "a long, b long").distinct()
@@ -118,9 +137,20 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     right = texts.select(F.col("mark").alias("b"), F.col("line").alias("line_b"))
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for a, b, line_a, line_b in rows:
-            if jaccard(line_a, line_b) >= SIMILARITY:
-                yield a, b
+        held, size = [], 0
+        for row in rows:
+            held.append(row)
+            size += len(row[2]) + len(row[3])
+            if len(held) == 256 or size >= COMPARED_AT_ONCE:
+                yield from similar(held)
+                held, size = [], 0
+        if held:
+            yield from similar(held)
+
+    def similar(rows: list[tuple]) -> Iterable[tuple]:
+        a, b, line_a, line_b = zip(*rows, strict=True)
+        close = similarities(line_a, line_b) >= SIMILARITY
+        return compress(zip(a, b, strict=True), close)
 
     return map_rows(pairs.join(left, "a").join(right, "b").select("a", "b", "line_a", "line_b"), run, "a long, b long")
 
@@ -150,6 +180,19 @@ def line_classes(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), same.alias("kept"))
 
 
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines of the given numbers; null stays null."""
+
+    def rest(text: str | None, numbers: np.ndarray | None) -> str | None:
+        if text is None:
+            return None
+        left_out = set(numbers)
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in left_out)
+
+    return pd.Series([rest(*row) for row in zip(texts, gone, strict=True)], dtype=object)
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with only the lines that stay; a document that loses its last non-blank line goes.
 
@@ -157,7 +200,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     gone = line_classes(docs.select("doc_id", "text")).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     rows = docs.join(gone, "doc_id", "left")
-    pieces = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(pieces, "\n"))
+    changed = F.when(F.col("gone").isNotNull(), F.col("text"))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(changed, F.col("gone")))
     rows = rows.withColumn("text", text).where(F.col("gone").isNull() | F.col("text").rlike(r"\S"))
     return rows.select(*docs.columns)

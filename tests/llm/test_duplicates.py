@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import combinations
 
 from xxhash import xxh64_intdigest
 
@@ -130,3 +131,23 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(docs).collect()) == [(0, 0), (0, 1), (1, 1), (1, 1)]
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size) for r in exact.exact_duplicates(docs).collect()) == [(0, 0, 1), (0, 1, 3), (1, 1, 3), (1, 1, 3)]
     assert {r.keep_doc_id for r in lines.line_classes(docs).collect()} == {1}
+
+
+def test_line_candidates_across_batches(spark):
+    small = {key: [10 * key + i for i in range(key)] for key in range(1, 7)}
+    rows = [(key, mark) for key, marks in small.items() for mark in marks] + [(9, mark) for mark in range(1000, 1200)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        links = [tuple(r) for r in lines._candidates(spark.createDataFrame(rows, "key long, mark long")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(p for p in links if p[0] < 1000) == sorted(p for marks in small.values() for p in combinations(marks, 2))
+    common = [p for p in links if p[0] >= 1000]
+    assert len(common) <= 200 * (lines.NEIGHBOURS + 1) and {m for p in common for m in p} == set(range(1000, 1200))
+
+
+def test_line_similarities_match_sets():
+    texts = ["a", "same words in a line", "same words in a line!", "aaaaaaaaaaaaaaaaaaaa", "È　unusual signs 😀 here", "x" * 30 + "y" * 3000]
+    left, right = zip(*((a, b) for a in texts for b in texts), strict=True)
+    want = [len(_shingles(a) & _shingles(b)) / len(_shingles(a) | _shingles(b)) for a, b in zip(left, right, strict=True)]
+    assert lines.similarities(left, right).tolist() == want
