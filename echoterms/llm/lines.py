@@ -20,6 +20,8 @@ SHINGLE, ROWS, BANDS = 8, 3, 12
 SIMILARITY = 0.8
 #: Lines before it in a band's order that a line is compared with.
 NEIGHBOURS = 4
+#: Lines that a task remembers, to leave out their copies; it then starts afresh.
+MARKS_HELD = 500_000
 #: Characters of lines that are compared in one go.
 COMPARED_AT_ONCE = 1_000_000
 _RANDOM = np.random.default_rng(7)
@@ -83,15 +85,22 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 
 
 def _band_keys(docs: DataFrame) -> DataFrame:
-    """(mark, key) of distinct lines and their bands."""
+    """(mark, key) of lines and their bands; of a line's copies, most are left out where they stand."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                keys = bands(part["line"].to_pylist())
-                marks = np.repeat(part["mark"].to_numpy(), BANDS)
+                new = {mark: i for i, mark in enumerate(part["mark"].to_pylist()) if mark not in met}
+                if not new:
+                    continue
+                keys = bands(part["line"].take(pa.array(new.values())).to_pylist())
+                marks = np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
                 yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(keys.ravel())], ["mark", "key"])
+                met.update(new)
+            if len(met) > MARKS_HELD:
+                met.clear()
 
     return numbered_lines(docs).select("mark", "line").mapInArrow(run, "mark long, key long")
 
@@ -101,7 +110,7 @@ def _candidates(keys: DataFrame) -> DataFrame:
 
     Up to ``NEIGHBOURS`` + 2 lines with a key are thus all compared, and the links grow with the rows however
     many share one. Similar lines share several bands, and each band sorts its members by a mix of its own,
-    so they meet in different company.
+    so they meet in different company. Repeated rows count once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +120,8 @@ def _candidates(keys: DataFrame) -> DataFrame:
                 continue
             held = len(keys)
             keys, marks = (np.concatenate([old, c.to_numpy()]) for old, c in zip((keys, marks), batch.columns, strict=True))
+            once = np.r_[True, (keys[1:] != keys[:-1]) | (marks[1:] != marks[:-1])]
+            keys, marks = keys[once], marks[once]
             new = np.r_[True, keys[1:] != keys[:-1]]
             firsts = np.r_[firsts, marks[held:]]
             start = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
@@ -168,7 +179,7 @@ def line_classes(docs: DataFrame) -> DataFrame:
     and blank texts have no line.
     """
     lines = written(numbered_lines(docs).select("doc_id", "line_no", "mark"), "lines")
-    pairs = written(_candidates(_band_keys(docs).distinct()), "line-pairs")
+    pairs = written(_candidates(_band_keys(docs)), "line-pairs")
     found = components(_verified(pairs, docs), "lines")
     firsts = lines.groupBy("mark").agg(F.min(_order(F.col("doc_id"), F.col("line_no"))).alias("first"))
     classed = firsts.join(found, F.col("mark") == F.col("node"), "left")

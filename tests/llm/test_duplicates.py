@@ -138,7 +138,7 @@ def test_line_candidates_across_batches(spark):
     rows = [(key, mark) for key, marks in small.items() for mark in marks] + [(9, mark) for mark in range(1000, 1200)]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     try:
-        links = [tuple(r) for r in lines._candidates(spark.createDataFrame(rows, "key long, mark long")).collect()]
+        links = [tuple(r) for r in lines._candidates(spark.createDataFrame(3 * rows, "key long, mark long")).collect()]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(p for p in links if p[0] < 1000) == sorted(p for marks in small.values() for p in combinations(marks, 2))
