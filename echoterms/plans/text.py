@@ -209,10 +209,13 @@ def tag_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def analyze_text(spark: SparkSession, folder: str) -> DataFrame:
     """Per post: sentence count, stemmed keywords and noun phrases of its raw text.
 
-    The tagger comes from the lexicon alone (closed-class words plus the lexicon table),
-    since raw text carries no labels.
+    The tagger comes from the lexicon alone, since raw text carries no labels; closed-class
+    words that the lexicon table lacks have their built-in tag.
     """
     texts = _texts_by_id(spark, folder)
+    built_in = [(word, tag, 0) for word, tag in tg.closed_class_lexicon().items()]
+    lexicon = table(spark, folder, "pos_lexicon").select("token", "tag", "freq")
+    lexicon = lexicon.unionByName(spark.createDataFrame(built_in, "token string, tag string, freq bigint"))
     empty_labels = spark.createDataFrame([], "tid bigint, pos int, token string, tag string, prev string")
-    model = tg.train_model(empty_labels, table(spark, folder, "pos_lexicon"))
+    model = tg.train_model(empty_labels, lexicon)
     return an.analyse(texts, model, table(spark, folder, "stop_words"), doc="tid")
