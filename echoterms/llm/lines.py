@@ -18,8 +18,10 @@ from .frames import components, map_rows, written
 #: with probability 1 - (1 - 0.8 ** 3) ** 12, over 0.9998.
 SHINGLE, ROWS, BANDS = 8, 3, 12
 SIMILARITY = 0.8
-#: Lines before it in a band's order that a line is compared with.
+#: Lines before it in a band's order that a line is compared with first.
 NEIGHBOURS = 4
+#: Counters that tell rare shingles from common ones; shingles may share one.
+COUNTERS = 1 << 20
 #: Lines that a task remembers, to leave out their copies; it then starts afresh.
 MARKS_HELD = 500_000
 #: Characters of lines that are compared in one go.
@@ -106,12 +108,19 @@ def _band_keys(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """Candidate links (a, b) of marks that share a band's key: each with the key's first and its ``NEIGHBOURS``.
+    """Candidate links (a, b) of marks that share a band's key: each with the key's first and its ``NEIGHBOURS``."""
+    return _met(keys).where("a <> b")
 
-    Up to ``NEIGHBOURS`` + 2 lines with a key are thus all compared, and the links grow with the rows however
-    many share one. Similar lines share several bands, and each band sorts its members by a mix of its own,
-    so they meet in different company. Repeated rows count once.
+
+def _met(keys: DataFrame) -> DataFrame:
+    """The candidate links, and a link to itself for each mark that has a key with more than ``NEIGHBOURS`` + 2.
+
+    Up to ``NEIGHBOURS`` + 2 lines with a key are all linked, and the links grow with the rows however many
+    share one. Lines of larger keys may miss each other here; ``_missed`` finds what they lack. Similar lines
+    share several bands, and each band sorts its members by a mix of its own, so they meet in different
+    company. Repeated rows count once.
     """
+    whole = NEIGHBOURS + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, marks, firsts = (np.empty(0, np.int64) for _ in range(3))  # the last rows before a batch
@@ -132,18 +141,95 @@ def _candidates(keys: DataFrame) -> DataFrame:
                 at = at[keys[at] == keys[at - gap]]
                 links.append(np.stack([marks[at - gap], marks[at]]))
             a, b = np.sort(np.concatenate(links, axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
-            keys, marks, firsts = (c[-NEIGHBOURS:] for c in (keys, marks, firsts))
+            over = np.flatnonzero(keys[whole:] == keys[:-whole])
+            crowd = marks[np.unique(over[:, None] + np.arange(whole + 1))]
+            a, b = np.r_[a[a != b], crowd], np.r_[b[a != b], crowd]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            keys, marks, firsts = (c[-whole:] for c in (keys, marks, firsts))
 
     dealt = keys.repartition("key").sortWithinPartitions("key", F.xxhash64("key", "mark"))
     return dealt.select("key", "mark").mapInArrow(run, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The links whose lines have the least similarity asked for."""
+def _texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(mark, line) of the lines that links reach."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
     texts = numbered_lines(docs).join(ends, "mark", "left_semi").groupBy("mark").agg(F.min("line").alias("line"))
-    texts = written(texts, "line-texts")
+    return written(texts, "line-texts")
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often shingles occur in ``texts(line)``, by the upper bits of their hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                hashes, _ = shingles(batch.slice(at, 512)["line"].to_pylist())
+                counts += np.bincount(_counter(hashes), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    found = texts.select("line").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(44)).astype(np.int64)
+
+
+def rarest(lines: Sequence[str], counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of each line the rarest shingles, one of which every similar line has among its own.
+
+    Returns for each shingle its line's number, the line's number of different shingles, the shingle's
+    place among them from the rarest on, and its hash.
+    """
+    hashes, starts = shingles(lines)
+    line = np.repeat(np.arange(len(lines)), np.diff(np.r_[starts, len(hashes)]))
+    order = np.lexsort((hashes, counts[_counter(hashes)], line))
+    line, hashes = line[order], hashes[order]
+    once = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])]
+    line, hashes = line[once], hashes[once]
+    sizes = np.bincount(line)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    size = sizes[line]
+    first = place <= size - np.ceil(SIMILARITY * size - 1e-6)
+    return line[first], size[first], place[first], hashes[first].view(np.int64)
+
+
+def _missed(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Every further link (a, b) that lines of ``texts(mark, line)`` in different components may have.
+
+    Of two similar lines, the rarest shingle that both have is among the rarest of each, and enough
+    shingles follow it in both. Lines that ``found(node, component)`` joins already aren't paired, so a
+    large group of similar lines costs no more than its rows.
+    """
+    counts = _shingle_counts(texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                line, *columns = rarest(part["line"].to_pylist(), counts)
+                marks, groups = (part[name].take(pa.array(line)) for name in ("mark", "component"))
+                yield pa.RecordBatch.from_arrays([marks, groups, *map(pa.array, columns)], ["mark", "component", "size", "place", "shingle"])
+
+    lines = texts.join(found, F.col("mark") == F.col("node"), "left").select("mark", F.coalesce("component", "mark").alias("component"), "line")
+    rare = written(lines.mapInArrow(run, "mark long, component long, size long, place long, shingle long"), "line-shingles")
+    shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = rare.join(shared.select("shingle", "low"), "shingle")
+    left, right = rare.alias("l"), rare.where("component <> low").alias("r")
+    after = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
+    enough = after >= SIMILARITY / (1 + SIMILARITY) * (F.col("l.size") + F.col("r.size")) - 1e-6
+    apart = F.col("l.component") != F.col("r.component")
+    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart & enough)
+    return pairs.select(F.least("l.mark", "r.mark").alias("a"), F.greatest("l.mark", "r.mark").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links whose lines have the least similarity asked for."""
     left = texts.select(F.col("mark").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("mark").alias("b"), F.col("line").alias("line_b"))
 
@@ -179,8 +265,12 @@ def line_classes(docs: DataFrame) -> DataFrame:
     and blank texts have no line.
     """
     lines = written(numbered_lines(docs).select("doc_id", "line_no", "mark"), "lines")
-    pairs = written(_candidates(_band_keys(docs)), "line-pairs")
-    found = components(_verified(pairs, docs), "lines")
+    met = written(_met(_band_keys(docs)), "line-pairs")
+    texts = _texts(met, docs)
+    found = components(_verified(met.where("a <> b"), texts), "lines")
+    crowd = texts.join(met.where("a = b").select(F.col("a").alias("mark")), "mark", "left_semi")
+    more = _verified(_missed(crowd, found), texts)
+    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "more-lines")
     firsts = lines.groupBy("mark").agg(F.min(_order(F.col("doc_id"), F.col("line_no"))).alias("first"))
     classed = firsts.join(found, F.col("mark") == F.col("node"), "left")
     classed = classed.select("mark", "first", F.coalesce("component", "mark").alias("component"))

@@ -151,3 +151,17 @@ def test_line_similarities_match_sets():
     left, right = zip(*((a, b) for a in texts for b in texts), strict=True)
     want = [len(_shingles(a) & _shingles(b)) / len(_shingles(a) | _shingles(b)) for a, b in zip(left, right, strict=True)]
     assert lines.similarities(left, right).tolist() == want
+
+
+def test_crowded_lines_all_find_their_like(spark):
+    rng = random.Random(5)
+    shared = "".join(rng.choices("abcdefghijklmnop ", k=200))  # a made-up template; each pair of lines adds an end of its own
+    texts = []
+    for _ in range(150):
+        own = "".join(rng.choices("abcdefghijklmnop", k=50))
+        texts += [f"{shared}{own}", f"{shared}{own[:35]}{''.join(rng.choices('qrstuvwxyz', k=15))}"]
+    rng.shuffle(texts)
+    sets = [_shingles(t) for t in texts]
+    want = _classes(range(len(texts)), lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
+    got = {r.doc_id: r.keep_doc_id for r in lines.line_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(set(want.values())) == 150 and got == want
