@@ -23,14 +23,18 @@ SHAPES = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 KINDS = [kind for kind, *_ in SHAPES] + ["random"]
-#: What may be a random string: a run of key characters that has a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Random-looking strings that are no secrets: UUIDs, digests of the usual lengths, and plain numbers or dates.
+#: What may be or hold a random string: a run of key characters, and the signs that join words to a key in it.
+LEAST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
+JOINTS = "=/_-"
+#: Random-looking strings that are no secrets: UUIDs, digests of the usual lengths, plain numbers or dates,
+#: and letters in the case of words, as the vocabulary splits rare words of some languages much like keys.
 KNOWN = re.compile(
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     r"|(sha\d+-|md5-)?([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})"
     r"|sha(256-[A-Za-z0-9+/]{43}=|384-[A-Za-z0-9+/]{64}|512-[A-Za-z0-9+/]{86}==)"
     r"|[0-9+/_=-]+"
+    r"|([+/_=-]*([A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z]))+[+/_=-]*"
 )
 
 
@@ -50,15 +54,34 @@ def shaped(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def random_strings(text: str, vocabulary: tiktoken.Encoding, ratio: float) -> list[tuple[int, int, str]]:
-    """Spans of strings with at most ``ratio`` characters per token, without digests and identifiers."""
-    found = []
+def random_strings(text: str, vocabulary: tiktoken.Encoding, ratio: float, shapes: Iterable[tuple[int, int, str]] = ()) -> list[tuple[int, int, str]]:
+    """Spans of strings with at most ``ratio`` characters per token, without digests and identifiers.
+
+    What ``shapes`` cover is left out. A run of key characters that is no random string as a whole is cut
+    at one kind of joint after another, as ordinary words may hide a key that they are joined to.
+    """
+
+    def search(start: int, end: int, joints: str) -> Iterator[tuple[int, int, str]]:
+        word = text[start:end]
+        if len(word) < LEAST or KNOWN.fullmatch(word):
+            return
+        if len(word) <= ratio * len(vocabulary.encode_ordinary(word)):
+            yield start, end, "random"
+            return
+        joints = "".join(j for j in joints if j in word)
+        if joints:
+            for part in word.split(joints[0]):
+                yield from search(start, start + len(part), joints[1:])
+                start += len(part) + 1
+
+    found, taken = [], sorted((start, end) for start, end, _ in shapes)
     for m in CANDIDATE.finditer(text):
-        word = m[0]
-        if word.isalpha() or not any("0" <= c <= "9" for c in word) or KNOWN.fullmatch(word):
+        if KNOWN.fullmatch(m[0]):
             continue
-        if len(word) <= ratio * len(vocabulary.encode_ordinary(word)):
-            found.append((*m.span(), "random"))
+        at = m.start()
+        for start, end in [*((s, e) for s, e in taken if s < m.end() and m.start() < e), (m.end(), m.end())]:
+            found += search(at, start, JOINTS)
+            at = max(at, end)
     return found
 
 
@@ -71,8 +94,8 @@ def secret_spans(docs: DataFrame, ranks: str, ratio: float = 2.0) -> DataFrame:
     """Secrets of every row of ``docs(doc_id, text)``.
 
     Returns doc_id, the number of spans of each known shape (n_assign, n_access, n_hex), the SHA-256 of
-    those spans' list, and the list of all spans with the random strings added where no known shape
-    overlaps. Offsets are code points, ends exclusive. Null and empty texts have no span. ``ranks`` is
+    those spans' list, and the list of all spans with the random strings added that lie outside known
+    shapes. Offsets are code points, ends exclusive. Null and empty texts have no span. ``ranks`` is
     the path of the vocabulary on every worker.
     """
 
@@ -80,7 +103,7 @@ def secret_spans(docs: DataFrame, ranks: str, ratio: float = 2.0) -> DataFrame:
         vocabulary = encoding(ranks)
         for doc_id, text in rows:
             base = shaped(text or "")
-            added = [s for s in random_strings(text or "", vocabulary, ratio) if not any(s[0] < e and b < s[1] for b, e, _ in base)]
+            added = random_strings(text or "", vocabulary, ratio, base)
             counts = [sum(s[2] == kind for s in base) for kind in KINDS[:3]]
             yield doc_id, *counts, hashlib.sha256(joined(base).encode()).hexdigest(), joined(base + added)
 
