@@ -1,4 +1,4 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing, counted on Spark."""
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing, counted on Spark."""
 
 from __future__ import annotations
 
@@ -17,8 +17,10 @@ from echoterms.session import work_folder
 from .frames import map_rows, written
 from .toxicity import fold
 
-#: Stand-ins for the end of a text and for what precedes its first word; words have no white space.
-END, BEFORE = (xxh64_intdigest(mark) for mark in (b" end", b" before"))
+#: Stand-in for the end of a text; words have no white space.
+END = xxh64_intdigest(b" end")
+#: Numbers of a word that training lacks, of what precedes a text's first word, and of the first known word.
+UNKNOWN, BEFORE, FIRST = range(3)
 HALF = np.uint64(32)
 #: Tokens a task counts before it hands on what it has.
 COUNTED_AT_ONCE = 3_000_000
@@ -30,20 +32,33 @@ def token_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter((*map(xxh64_intdigest, words), END), np.uint64, len(words) + 1)
 
 
-def pair_keys(tokens: np.ndarray) -> np.ndarray:
-    """One key per token: half of the hash of the token before it, then half of its own."""
-    before = np.r_[np.uint64(BEFORE), tokens[:-1]]
-    return (before >> HALF << HALF) | (tokens >> HALF)
+def grams(numbers: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """For each word its own number after those of the ``order`` - 1 words before it; texts begin at ``starts``."""
+    place = np.arange(len(numbers)) - np.repeat(starts, np.diff(np.r_[starts, len(numbers)]))
+    out = np.empty((len(numbers), order), np.uint32)
+    for back in range(order):
+        moved = np.concatenate([np.zeros(back, np.uint32), numbers])[: len(numbers)]
+        out[:, order - 1 - back] = np.where(place < back, BEFORE, moved)
+    return out
 
 
-def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of each one's counts."""
+def gram_keys(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of n-grams, and of the words before the last, which choose the shard; single words choose their own."""
+    key = context = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        context = key
+        key = ((key ^ key >> HALF) ^ column.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return key, context if rows.shape[1] > 1 else key
+
+
+def summed(rows: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows in order of their columns, and the sum of each one's counts, which are 1 by default."""
+    order = np.lexsort(rows.T[::-1])
+    rows = rows[order]
+    starts = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)][: len(rows)])
     if counts is None:
-        return np.unique(keys, return_counts=True)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+        return rows[starts], np.diff(np.r_[starts, len(rows)])
+    return rows[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
 
 def narrow(counts: np.ndarray) -> np.ndarray:
@@ -51,16 +66,32 @@ def narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max()))
 
 
-def _spread(kind: str, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterable[tuple]:
-    """Sorted keys cut at the shards' bounds, as rows (kind, shard, keys, counts)."""
-    shard = ((keys >> HALF) * np.uint64(shards) >> HALF).astype(np.int64)
-    bounds = np.searchsorted(shard, np.arange(shards + 1))
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> HALF) * np.uint64(shards) >> HALF).astype(np.int64)
+
+
+def _spread(rows: np.ndarray, counts: np.ndarray, by: np.ndarray, shards: int) -> Iterable[tuple]:
+    """Rows dealt by the keys ``by``, as blocks (shard, rows, counts); equal bytes of rows lie together, to compress well."""
+    shard = shard_of(by, shards)
+    order = np.argsort(shard, kind="stable")
+    bounds = np.searchsorted(shard[order], np.arange(shards + 1))
     for i in np.flatnonzero(np.diff(bounds)):
-        part = slice(bounds[i], bounds[i + 1])
-        yield kind, int(i), keys[part].tobytes(), narrow(counts[part]).tobytes()
+        part = order[bounds[i] : bounds[i + 1]]
+        yield int(i), rows[part].view(np.uint8).reshape(len(part), -1).T.tobytes(), narrow(counts[part]).tobytes()
+
+
+def _gathered(blocks: Iterable[tuple], kind: type, width: int) -> Iterable[tuple[int, np.ndarray, np.ndarray]]:
+    """The distinct rows of each shard with their counts, from all its blocks."""
+    held: dict[int, list] = {}
+    for shard, rows, counts in blocks:
+        planes = np.frombuffer(rows, np.uint8).reshape(width * np.dtype(kind).itemsize, -1)
+        table = np.ascontiguousarray(planes.T).view(kind)
+        held.setdefault(shard, []).append((table, np.frombuffer(counts, f"u{len(counts) // len(table)}").astype(np.int64)))
+    for shard in sorted(held):
+        yield shard, *summed(*(np.concatenate(c) for c in zip(*held.pop(shard), strict=True)))
 
 
-BLOCKS = "kind string, shard int, keys binary, counts binary"
+BLOCKS = "shard int, rows binary, counts binary"
 
 
 def discounts(sizes: np.ndarray) -> np.ndarray:
@@ -79,7 +110,7 @@ def few(counts: np.ndarray) -> np.ndarray:
 class Table:
     """Sorted keys with columns of numbers, in files that workers map into memory.
 
-    A key's shard follows from its upper bits, so the files in order are one sorted table.
+    A key's shard follows from the upper bits of the key itself, or of another that is given with it.
     """
 
     folder: str
@@ -93,114 +124,169 @@ class Table:
 
     def save(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Write a shard under a name of its own, then give it its final name in one step."""
-        for name, data in (("keys", keys), ("values", narrow(values))):
+        values = values.reshape(len(keys), -1)
+        large = np.flatnonzero((values > 255).any(axis=1))
+        small = values.astype(np.uint8)
+        small[large] = 0
+        for name, data in (("keys", keys), ("large", np.c_[large, values[large]]), ("values", small)):
             part = f"{self.folder}/{self.kind}-{shard}-{uuid.uuid4().hex}"
             with open(part, "wb") as f:
                 np.save(f, data)
             os.replace(part, f"{self.folder}/{self.kind}-{shard}.{name}.npy")
 
-    def _open(self, shard: int) -> tuple[np.ndarray, np.ndarray] | None:
+    def _open(self, shard: int) -> tuple[np.ndarray, ...] | None:
+        """Keys, values of one byte, and the rows (place, values) that need more; those are zero among the others."""
         if shard not in self.opened:
-            names = [f"{self.folder}/{self.kind}-{shard}.{name}.npy" for name in ("keys", "values")]
-            self.opened[shard] = tuple(np.load(n, mmap_mode="r") for n in names) if os.path.exists(names[1]) else None
+            keys, values, large = (f"{self.folder}/{self.kind}-{shard}.{name}.npy" for name in ("keys", "values", "large"))
+            self.opened[shard] = (np.load(keys, mmap_mode="r"), np.load(values, mmap_mode="r"), np.load(large)) if os.path.exists(values) else None
         return self.opened[shard]
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The values of keys, zeros where a key is absent. Keys are looked up in order, each once."""
-        asked, back = np.unique(keys, return_inverse=True)
-        out = np.zeros((len(asked), self.width), np.int64)
-        shard = ((asked >> HALF) * np.uint64(self.shards) >> HALF).astype(np.int64)
-        bounds = np.searchsorted(shard, np.arange(self.shards + 1))
+    def _hits(self, keys: np.ndarray, by: np.ndarray) -> Iterable[tuple]:
+        """For each shard that has some of the keys: its number, their places in ``keys`` and in it, and its tables."""
+        shard = shard_of(by, self.shards)
+        order = np.argsort(shard, kind="stable")
+        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
         for i in np.flatnonzero(np.diff(bounds)):
             if held := self._open(int(i)):
-                part = slice(bounds[i], bounds[i + 1])
-                at = np.minimum(np.searchsorted(held[0], asked[part]), len(held[0]) - 1)
-                hit = held[0][at] == asked[part]
-                out[part][hit] = held[1][at[hit]].reshape(-1, self.width)
+                part = order[bounds[i] : bounds[i + 1]]
+                at = np.minimum(np.searchsorted(held[0], keys[part]), len(held[0]) - 1)
+                hit = held[0][at] == keys[part]
+                yield int(i), part[hit], at[hit], held
+
+    def find(self, keys: np.ndarray, by: np.ndarray | None = None) -> np.ndarray:
+        """The values of keys, zeros where a key is absent. Keys are looked up in order, each once."""
+        asked, first, back = np.unique(keys, return_index=True, return_inverse=True)
+        out = np.zeros((len(asked), self.width), np.int64)
+        for _, part, at, (_, values, large) in self._hits(asked, asked if by is None else by[first]):
+            got = values[at].astype(np.int64)
+            more = np.flatnonzero(got[:, 0] == 0)
+            got[more] = large[np.searchsorted(large[:, 0], at[more]), 1:]
+            out[part] = got
         return out[back]
 
+    def numbers(self, keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The keys' places in the whole table, counted from each shard's first number; ``UNKNOWN`` if absent."""
+        asked, back = np.unique(keys, return_inverse=True)
+        out = np.full(len(asked), UNKNOWN, np.uint32)
+        for shard, part, at, _ in self._hits(asked, asked):
+            out[part] = firsts[shard] + at
+        return out[back]
+
+
+@dataclass
+class Level:
+    """What the model knows of n-grams of one length."""
+
+    grams: Table  # by n-gram: count; below the longest length, how many distinct words come before it
+    contexts: Table  # by all words but the last: total, and how many distinct followers count 1, 2, more; not for single words
+    totals: np.ndarray  # the same four numbers over all n-grams
+    discounts: np.ndarray
+
 
 @dataclass
 class Model:
-    """The tables and totals that a text's probability needs."""
+    """The tables and totals that a text's probability needs; ``levels`` go from single words to the longest n-grams."""
 
     words: Table  # by word hash: count
-    pairs: Table  # by pair key: count
-    before: Table  # by word half-hash: total, and how many distinct followers came once, twice, more often
-    after: Table  # by word half-hash: number of distinct words before it
+    firsts: np.ndarray  # number of each shard's first word
+    levels: list[Level]
     tokens: int
     types: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    distinct_pairs: int
-    lower_left: float
 
     def log10(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in training and log10 probability; ``starts`` are the texts' first tokens."""
-        previous = np.r_[np.uint64(BEFORE), tokens[:-1]]
-        previous[starts] = BEFORE
-        upper = previous >> HALF << HALF
-        follows = self.after.find(tokens >> HALF << HALF)[:, 0].astype(float)
-        lower = np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / max(1, self.distinct_pairs)
-        lower += self.lower_left / (self.types + 1)
-        together = self.pairs.find(upper | tokens >> HALF)[:, 0].astype(float)
-        context = self.before.find(upper).astype(float)
-        total = np.maximum(context[:, 0], 1)
-        left = np.where(context[:, 0] > 0, context[:, 1:] @ self.pair_discounts[1:] / total, 1)
-        p = np.maximum(together - self.pair_discounts[np.minimum(together, 3).astype(int)], 0) / total + left * lower
+        rows = grams(self.words.numbers(tokens, self.firsts), starts, len(self.levels))
+        p = np.full(len(tokens), 1 / (self.types + 1))
+        for n, level in enumerate(self.levels, 1):
+            keys, by = gram_keys(rows[:, -n:])
+            count = level.grams.find(keys, by)[:, 0]
+            context = (level.contexts.find(by) if n > 1 else np.tile(level.totals, (len(keys), 1))).astype(float)
+            total = np.maximum(context[:, 0], 1)
+            left = np.where(context[:, 0] > 0, context[:, 1:] @ level.discounts[1:] / total, 1)
+            p = np.maximum(count - level.discounts[np.minimum(count, 3)], 0) / total + left * p
         return self.words.find(tokens)[:, 0], np.log10(p)
 
 
-def train(docs: DataFrame, folder: str) -> Model:
+def _token_runs(rows: Iterable[tuple]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    """The hashed words of many texts at a time, and where each text starts."""
+    held, size = [], 0
+    for (text,) in rows:
+        held.append(token_hashes(text))
+        size += len(held[-1])
+        if size >= COUNTED_AT_ONCE:
+            yield np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held), np.cumsum([0, *map(len, held[:-1])])
+
+
+def train(docs: DataFrame, folder: str, order: int = 3) -> Model:
     """Count ``docs(text)`` and store the model's tables in ``folder``, a path that every worker has mounted.
 
-    Tasks count hashed words and word pairs, and hand on one block per shard; each shard is merged by a
-    task of its own. The number of shards is the session's number of shuffle partitions. The driver gets
-    only a few totals per shard.
+    ``order`` is the length of the longest n-grams. Words are counted first, and each gets a number of its
+    own. Tasks then count n-grams of numbers and hand on one block per shard; each shard is merged by a task
+    of its own, which also hands on the n-grams that are one word shorter. The number of shards is the
+    session's number of shuffle partitions. The driver gets only a few totals per shard.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words, pairs, before, after = (Table(folder, kind, shards, width) for kind, width in (("words", 1), ("pairs", 1), ("before", 4), ("after", 1)))
-
-    def count(rows: Iterator[tuple]) -> Iterable[tuple]:
-        held, size = [], 0
-        for (text,) in rows:
-            held.append(token_hashes(text))
-            size += len(held[-1])
-            if size >= COUNTED_AT_ONCE:
-                yield from counted(held)
-                held, size = [], 0
-        if held:
-            yield from counted(held)
-
-    def counted(texts: list[np.ndarray]) -> Iterable[tuple]:
-        yield from _spread("words", *summed(np.concatenate(texts)), shards)
-        yield from _spread("pairs", *summed(np.concatenate([pair_keys(t) for t in texts])), shards)
+    texts = docs.select(F.col("text").cast("binary"))
+    words = Table(folder, "words", shards)
+
+    def count_words(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for tokens, _ in _token_runs(rows):
+            keys, counts = np.unique(tokens, return_counts=True)
+            yield from _spread(keys, counts, keys, shards)
+
+    def save_words(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for shard, keys, counts in _gathered(rows, np.uint64, 1):
+            words.save(shard, keys[:, 0], counts)
+            yield shard, len(keys), int(counts.sum())
+
+    found = map_rows(map_rows(texts, count_words, BLOCKS, 64).repartition(shards, "shard"), save_words, "shard int, types long, tokens long").collect()
+    sizes = np.zeros(shards, np.int64)
+    for row in found:
+        sizes[row["shard"]] = row["types"]
+    types, tokens = int(sizes.sum()), sum(row["tokens"] for row in found)
+    if types + FIRST > 1 << 32:
+        raise ValueError(f"{types} different words are more than 32-bit numbers can tell apart")
+    firsts = FIRST + np.cumsum(sizes) - sizes
+
+    def count_grams(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for run, starts in _token_runs(rows):
+            found, counts = summed(grams(words.numbers(run, firsts), starts, order))
+            yield from _spread(found, counts, gram_keys(found)[1], shards)
+
+    blocks, levels = map_rows(texts, count_grams, BLOCKS, 64), []
+    for n in range(order, 0, -1):
+        level, totals, blocks = _level(blocks, folder, n, shards)
+        levels.insert(0, Level(*level, totals[[0, 1, 2, 5]], discounts(totals[1:5])))
+    return Model(words, firsts, levels, tokens, types)
+
+
+def _level(blocks: DataFrame, folder: str, n: int, shards: int) -> tuple[tuple[Table, Table], np.ndarray, DataFrame]:
+    """Merge and store n-grams of length ``n``; returns their tables, totals, and the blocks of the next shorter ones."""
+    table, contexts = Table(folder, f"grams{n}", shards), Table(folder, f"contexts{n}", shards, 4)
 
     def merged(rows: Iterator[tuple]) -> Iterable[tuple]:
-        """Store every shard of this partition; pass on totals, and from pairs the words' distinct predecessors."""
-        blocks: dict[tuple, list] = {}
-        for kind, shard, keys, counts in rows:
-            blocks.setdefault((kind, shard), []).append((np.frombuffer(keys, np.uint64), np.frombuffer(counts, f"u{8 * len(counts) // len(keys)}").astype(np.int64)))
-        for (kind, shard), parts in sorted(blocks.items()):
-            keys, counts = summed(*(np.concatenate(c) for c in zip(*parts, strict=True)))
-            {"words": words, "pairs": pairs, "after": after}[kind].save(shard, keys, counts)
-            totals = np.r_[len(keys), counts.sum(), few(counts), (counts >= 3).sum()].astype(np.int64)
-            yield f"{kind} totals", shard, totals.tobytes(), b""
-            if kind == "pairs":
-                starts = np.flatnonzero(np.r_[True, (keys[1:] ^ keys[:-1]) >> HALF != 0])
+        for shard, found, counts in _gathered(rows, np.uint32, n):
+            keys, by = gram_keys(found)
+            order = np.argsort(keys)
+            table.save(shard, keys[order], counts[order])
+            yield -1, np.r_[counts.sum(), few(counts), (counts >= 3).sum()].astype(np.int64).tobytes(), b""
+            if n > 1:
+                starts = np.flatnonzero(np.r_[True, by[1:] != by[:-1]])
                 columns = [counts, counts == 1, counts == 2, counts >= 3]
-                before.save(shard, keys[starts] >> HALF << HALF, np.stack([np.add.reduceat(c.astype(np.int64), starts) for c in columns], axis=1))
-                yield from _spread("after", *summed((keys & np.uint64(0xFFFFFFFF)) << HALF), shards)
+                values = np.stack([np.add.reduceat(c.astype(np.int64), starts) for c in columns], axis=1)
+                order = np.argsort(by[starts])
+                contexts.save(shard, by[starts][order], values[order])
+                shorter, before = summed(found[:, 1:])
+                yield from _spread(shorter, before, gram_keys(shorter)[1], shards)
 
-    blocks = map_rows(docs.select(F.col("text").cast("binary")), count, BLOCKS, 64)
-    once = written(map_rows(blocks.repartition(shards, "kind", "shard"), merged, BLOCKS, 64), "model-pairs")
-    twice = map_rows(once.where("kind = 'after'").repartition(shards, "shard"), merged, BLOCKS, 64)
-    totals = {kind: np.zeros(7, np.int64) for kind in ("words", "pairs", "after")}
-    for row in once.where("kind like '% totals'").collect() + twice.collect():
-        totals[row["kind"].split()[0]] += np.frombuffer(row["keys"], np.int64)
-    cut = discounts(totals["after"][2:6])
-    given = float(totals["after"][[2, 3, 6]] @ cut[1:]) / totals["pairs"][0] if totals["pairs"][0] else 1.0
-    return Model(words, pairs, before, after, int(totals["words"][1]), int(totals["words"][0]), discounts(totals["pairs"][2:6]), cut, int(totals["pairs"][0]), given)
+    out = written(map_rows(blocks.repartition(shards, "shard"), merged, BLOCKS, 64), f"model-grams{n}")
+    totals = np.zeros(6, np.int64)
+    for row in out.where("shard < 0").collect():
+        totals += np.frombuffer(row["rows"], np.int64)
+    return (table, contexts), totals, out.where("shard >= 0")
 
 
 def score(docs: DataFrame, model: Model, at_once: int = 500_000) -> DataFrame:
@@ -246,12 +332,12 @@ def model_folder(docs: DataFrame) -> str:
     return path
 
 
-def language_model_scores(docs: DataFrame, folds: int = 10) -> DataFrame:
-    """Score every row of ``docs(doc_id, text)`` by a model trained on those outside fold 0.
+def language_model_scores(docs: DataFrame, folds: int = 10, order: int = 3) -> DataFrame:
+    """Score every row of ``docs(doc_id, text)`` by a model of ``order`` words trained on those outside fold 0.
 
     Rows of fold 0 have held_out true. Null texts count as empty: one end token. Rows without doc_id are
     scored, and teach nothing.
     """
-    model = train(docs.where(fold(F.col("doc_id"), folds) != 0), model_folder(docs))
+    model = train(docs.where(fold(F.col("doc_id"), folds) != 0), model_folder(docs), order)
     held_out = F.coalesce(fold(F.col("doc_id"), folds) == 0, F.lit(False)).alias("held_out")
     return score(docs, model).select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
