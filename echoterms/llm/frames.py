@@ -1,11 +1,11 @@
-"""Small helpers shared by the text operators: typed row maps, stored steps, connected components."""
+"""Small helpers shared by the text operators: typed row maps, stored steps, folds, connected components."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -90,6 +90,11 @@ def _state(edges: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["mark"] or 0)
 
 
+def fold(doc_id: Column, folds: int) -> Column:
+    """A row's fold: the CRC-32 of its id's digits, modulo ``folds``."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of an input folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

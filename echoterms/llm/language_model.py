@@ -14,8 +14,7 @@ from xxhash import xxh64_intdigest
 
 from echoterms.session import work_folder
 
-from .frames import map_rows, written
-from .toxicity import fold
+from .frames import fold, map_rows, written
 
 #: Stand-in for the end of a text; words have no white space.
 END = xxh64_intdigest(b" end")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, exact, language_model, lines, packing, secrets, simhash, substrings, toxicity, warc
+from . import decontamination, exact, filter_audit, language_id, language_model, lines, packing, secrets, simhash, substrings, toxicity, vector_codes, warc
 from .frames import read_table
 
 SEQUENCE_VOCABULARY, SECRET_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
@@ -65,3 +65,18 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of the training documents."""
     return language_model.language_model_scores(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from those with a known one."""
+    return language_id.languages(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each language's documents, in every order."""
+    return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its squared distance."""
+    return vector_codes.vector_codes(read_table(spark, folder, "embeddings"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import map_rows, rows_of
+from .frames import fold, map_rows, rows_of
 
 SIZE = 5
 BITS = 18
@@ -140,11 +140,6 @@ def scorer(model: Model) -> Callable[[Column], Column]:
     return lambda text: scored(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def fold(doc_id: Column, folds: int) -> Column:
-    """A row's fold: the CRC-32 of its id's digits, modulo ``folds``."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % folds
-
-
 def learn(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Model:
     """The model of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)`` outside fold 0, which stays for testing.
 
