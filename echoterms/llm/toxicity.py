@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import fold, map_rows, rows_of
+from .grams import gram_numbers
 
 SIZE = 5
 BITS = 18
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Grams:
@@ -24,17 +24,10 @@ class Grams:
     def __init__(self) -> None:
         self.last = np.zeros(1 << BITS, np.int32)
 
-    def of(self, text: bytes | None) -> np.ndarray:
-        """Feature numbers of a UTF-8 text, A-Z in lower case, with a blank at each end; each once."""
-        data = np.frombuffer(b" " + (text or b"").lower() + b" ", np.uint8).astype(np.uint64)
-        n = len(data) - SIZE + 1
-        if n < 1:
-            return np.empty(0, np.int64)
-        packed = data[:n].copy()
-        for i in range(1, SIZE):
-            packed |= data[i : i + n] << np.uint64(8 * i)
-        found = (packed * MIX >> np.uint64(64 - BITS)).astype(np.int64)
-        place = np.arange(n, dtype=np.int32)
+    def of(self, text: str | None) -> np.ndarray:
+        """Feature numbers of a text in lower case, with a blank at each end; each once."""
+        found = gram_numbers(f" {(text or '').lower()} ", (SIZE,), BITS)
+        place = np.arange(len(found), dtype=np.int32)
         self.last[found] = place
         return found[self.last[found] == place]
 
@@ -54,11 +47,11 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
 
-def log_count_ratios(labelled: DataFrame, smooth: float = 20.0) -> np.ndarray:
+def log_count_ratios(labelled: DataFrame, sizes: dict[int, int], smooth: float = 20.0) -> np.ndarray:
     """log of how much likelier a feature is in label-1 texts, from all rows of ``labelled(text, label)``.
 
-    Smoothing follows the labels' shares, so an unseen feature has ratio zero. The driver gets one row
-    per feature, at most 2**18.
+    ``sizes`` are the labels' numbers of rows. Smoothing follows the labels' shares, so an unseen feature
+    has ratio zero. The driver gets one row per feature, at most 2**18.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,9 +62,8 @@ def log_count_ratios(labelled: DataFrame, smooth: float = 20.0) -> np.ndarray:
         for part in np.array_split(met, len(met) // 65_536 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[0][part]), pa.array(counts[1][part])], ["feature", "no", "yes"])
 
-    counted = labelled.select(F.col("text").cast("binary"), "label").mapInArrow(run, "feature long, no long, yes long")
+    counted = labelled.select("text", "label").mapInArrow(run, "feature long, no long, yes long")
     table = counted.groupBy("feature").agg(F.sum("no").alias("no"), F.sum("yes").alias("yes")).toArrow()
-    sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     share = np.array([sizes.get(0, 0) + 1, sizes.get(1, 0) + 1], float)
     ratios = np.zeros(1 << BITS)
     at, no, yes = (table[c].to_numpy() for c in ("feature", "no", "yes"))
@@ -80,29 +72,32 @@ def log_count_ratios(labelled: DataFrame, smooth: float = 20.0) -> np.ndarray:
     return ratios
 
 
-def fit(labelled: DataFrame, rows_per_label: int = 800, rounds: int = 200, decay: float = 1e-4) -> Model:
-    """Train on ``labelled(doc_id, text, label)``.
+def fit(texts: DataFrame, known: DataFrame, rows_per_label: int = 800, rounds: int = 200, decay: float = 1e-4) -> Model:
+    """Train on ``texts(doc_id, text)`` with ``known(doc_id, label)``, one row per doc_id.
 
-    The log-count ratios come from every row. The weights are fitted by logistic regression on at most
-    ``rows_per_label`` rows of each label, those with the smallest hashes of doc_id; the bias is then
-    moved to the labels' real shares. Without any row of one label the score is that share everywhere.
+    The log-count ratios come from every labelled row; for them the texts are shuffled once, at any size.
+    The weights are fitted by logistic regression on at most ``rows_per_label`` documents of each label,
+    those with the smallest hashes of doc_id, picked where they stand; the bias is then moved to the
+    labels' real shares. Without any row of one label the score is that share everywhere, and without any
+    row at all it is a quarter, so unknown texts pass.
     """
-    labelled = labelled.where("label in (0, 1)")
-    ratios = log_count_ratios(labelled)
-    sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    prior = float(np.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5)))
+    known = known.where("label in (0, 1)")
+    ids = texts.select("doc_id").join(known, "doc_id")
+    sizes = {r["label"]: r["n"] for r in ids.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    prior = float(np.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5))) if sizes else float(np.log(1 / 3))
     if len(sizes) < 2:
         return Model(np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32), prior)
-    ids = labelled.select("doc_id", "label", F.xxhash64("doc_id").alias("h"))
-    chosen = [ids.where(F.col("label") == x).orderBy("h", "doc_id").limit(rows_per_label).select("doc_id") for x in (0, 1)]
+    ratios = log_count_ratios(texts.join(known.hint("merge"), "doc_id"), sizes)
+    ranked = ids.distinct().withColumn("h", F.xxhash64("doc_id"))
+    chosen = [ranked.where(F.col("label") == x).orderBy("h", "doc_id").limit(rows_per_label).select("doc_id", "label") for x in (0, 1)]
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         grams = Grams()
         for text, label in rows:
             yield label, grams.of(text).astype("<i4").tobytes()
 
-    sample = labelled.join(chosen[0].union(chosen[1]), "doc_id", "left_semi")
-    rows = map_rows(sample.select(F.col("text").cast("binary"), "label"), run, "label int, features binary", 64).collect()
+    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    rows = map_rows(sample.select("text", "label"), run, "label int, features binary", 64).collect()
     labels = np.array([r["label"] for r in rows], float)
     features = [np.frombuffer(r["features"], "<i4") for r in rows]
     lengths = np.array([len(f) for f in features])
@@ -137,7 +132,7 @@ def scorer(model: Model) -> Callable[[Column], Column]:
         for texts in parts:
             yield texts.map(lambda text: model.score(grams.of(text))).astype(float)
 
-    return lambda text: scored(F.coalesce(text, F.lit("")).cast("binary"))
+    return lambda text: scored(F.coalesce(text, F.lit("")))
 
 
 def learn(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Model:
@@ -147,7 +142,7 @@ def learn(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Model:
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (fold(F.col("doc_id"), folds) != 0))
-    return fit(texts.join(known, "doc_id"))
+    return fit(texts, known)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
