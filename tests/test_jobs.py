@@ -40,11 +40,11 @@ def test_resume_after_partial_batch_counts_nothing_twice(spark, small_dir):
     stops = table(spark, small_dir, "stop_words")
     dump = raw_posts(spark, small_dir, "tweet_dump")
     root = fresh()
-    buckets, stats = bt.post_statistics(
-        bt.clean_posts(dump), stops, bt.closed_class_model(spark), rs.LEAN
-    )
-    # A run that stopped after writing its state but before committing results.
-    bt._write_state(stats, bt._state_path(root, "term_stats"), "dump", "stopped-attempt")
+    # A run that stopped after writing its posts and statistics but before the change was current.
+    store = bt.open_store(spark, root)
+    stopped = store.begin("dump")
+    posts = store.write(stopped, bt.POSTS, bt.clean_posts(dump))
+    store.write(stopped, bt.STATS, bt.post_statistics(posts, stops, bt.closed_class_model(spark), rs.LEAN)[1])
     assert bt.apply_batch(spark, dump, stops, root, "dump")
     one = bt.run_batch(spark, dump, stops, fresh(), rs.LEAN, "upsert")
     assert same(one, bt.stored_tables(spark, root))
@@ -183,3 +183,48 @@ def test_batch_without_clean_posts_changes_nothing(spark, small_dir):
     assert bt.apply_batch(spark, notices, stops, root, "notices")
     assert not bt.apply_batch(spark, notices, stops, root, "notices")
     assert before == bt.stored_tables(spark, root).count() > 0
+
+
+def test_deleted_posts_leave_no_trace_and_stay_away(spark, small_dir):
+    stops = table(spark, small_dir, "stop_words")
+    dump, later = raw_posts(spark, small_dir, "tweet_dump"), raw_posts(spark, small_dir, "tweet_batch")
+    # Notices made up for the test: every fifth post, and all posts of one author.
+    author = dump.where("user.id is not null and id is not null").agg(F.min("user.id")).first()[0]
+    ids = dump.where((F.pmod("id", F.lit(5)) == 0) | (F.col("user.id") == author)).select(F.col("id").alias("tid"))
+    root = fresh()
+    bt.apply_batch(spark, dump, stops, root, "dump")
+    gone = {r.uid: r.deleted_rows for r in bt.delete_posts(spark, ids, stops, root).collect()}
+    assert bt.delete_posts(spark, ids, stops, root).isEmpty()
+    bt.apply_batch(spark, later, stops, root, "later")
+    bt.apply_batch(spark, dump, stops, root, "again")
+    kept = dump.join(ids.distinct(), dump["id"] == F.col("tid"), "left_anti")
+    others = later.join(ids.distinct(), later["id"] == F.col("tid"), "left_anti")
+    one = bt.run_batch(spark, kept.unionByName(kept).unionByName(others), stops, fresh(), rs.LEAN, "upsert")
+    assert same(one, bt.stored_tables(spark, root))
+    lost = bt.clean_posts(dump).join(ids.distinct(), "tid", "left_semi").groupBy("uid").count().collect()
+    assert gone == {r["uid"]: r["count"] for r in lost} and author in gone
+
+
+def test_small_batch_touches_only_its_authors_parts(spark, small_dir):
+    stops = table(spark, small_dir, "stop_words")
+    dump = raw_posts(spark, small_dir, "tweet_dump")
+    root = fresh()
+    bt.apply_batch(spark, dump, stops, root, "dump")
+    before = bt.open_store(spark, root)
+    some = dump.where("user.id is not null").limit(1)
+    part = before.parts_of(some.select(F.col("user.id").alias("uid")), "uid")
+    for i in range(9):
+        bt.apply_batch(spark, some, stops, root, f"again-{i}")
+    after = bt.open_store(spark, root)
+    changed = {key for key in {*before.current, *after.current} if before.current[key] != after.current[key]}
+    assert {p for _, p in changed} == set(part) and len(after.current[bt.POSTS, part[0]]) < 9
+    one = bt.run_batch(spark, dump.unionByName(spark.createDataFrame(some.collect() * 9, some.schema)), stops, fresh(), rs.LEAN, "upsert")
+    assert same(one, bt.stored_tables(spark, root))
+
+
+def test_delete_notice_job_accounts_for_every_clean_row(spark, small_dir):
+    rows = jobs.apply_delete_notices(spark, small_dir).collect()
+    posts = bt.clean_posts(raw_posts(spark, small_dir, "tweet_dump").unionByName(raw_posts(spark, small_dir, "tweet_batch")))
+    totals = {r["uid"]: r["count"] for r in posts.groupBy("uid").count().collect()}
+    assert rows and all(r.deleted_rows + r.remaining_rows == totals[r.uid] for r in rows)
+    assert all((r.remaining_rows == 0) == (r.user_name is None) == (r.rt_entity_list is None) for r in rows)
