@@ -1,11 +1,15 @@
 """Tagger quality on held-out labels, JSON-lines quarantine, and plan shapes."""
 
+from itertools import product
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from echoterms.operators import json_lines as jl
+from echoterms.operators import sequence_tags as sq
 from echoterms.operators import tagger as tg
 from echoterms.operators import terms as tm
-from echoterms.plans import rankings, reports, text
+from echoterms.plans import ingest, rankings, reports, text
 
 
 def test_tagger_accuracy_on_held_out_posts(spark, mid_dir):
@@ -16,14 +20,56 @@ def test_tagger_accuracy_on_held_out_posts(spark, mid_dir):
     assert row["tokens"] > 500 and row["accuracy"] >= 0.9
 
 
+def tagged(spark, *posts):
+    """The items of each text with the built-in lexicon."""
+    texts = spark.createDataFrame(list(enumerate(posts)), "doc int, text string").repartition(2)
+    return tg.tag_texts_in_place(texts, ["doc"], F.col("text"), tg.closed_class_lexicon())
+
+
 def test_closed_class_tagger_rules(spark):
-    df = spark.createDataFrame(
-        [(1, 0, "The", None), (1, 1, "quickly", "The"), (1, 2, "2017", "quickly"), (1, 3, "bob_42", "2017"),
-         (1, 4, "Lumo", "bob_42"), (1, 5, "sunny", "Lumo"), (1, 6, "cats", "sunny")],
-        "tid bigint, pos int, token string, prev string",
-    )
-    got = [r["tag"] for r in tg.tag(df, tg.closed_class_model(spark)).orderBy("pos").collect()]
-    assert got == ["DT", "RB", "CD", "NNP", "NNP", "JJ", "NNS"]
+    items = tagged(spark, "The quickly 2017 bob_42 Lumo sunny cats").first()["items"]
+    assert [e["tag"] for e in items] == ["DT", "RB", "CD", "NNP", "NNP", "JJ", "NNS"]
+
+
+def test_phrases_of_plain_sentences(spark):
+    posts = ["I saw a cat.", "the cat sleeps", "my cat and the dog", "", None, "She will paint the old yellow door", "Lumo cooks"]
+    found = tm.phrases_from_arrays(tagged(spark, *posts), "doc").collect()
+    phrases = {i: [r.phrase for r in sorted(found, key=lambda r: r.pos) if r.doc == i] for i in range(len(posts))}
+    assert phrases == {0: ["a cat"], 1: ["the cat"], 2: ["cat", "the dog"], 3: [], 4: [], 5: ["the old yellow door"], 6: ["Lumo"]}
+
+
+def test_decoding_finds_the_cheapest_sequence():
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, len(sq.CLASSES), n) for n in (3, 1, 0, 4, 3, 2)]
+    texts = [np.where((np.arange(len(t)) == 0) | (t % 5 == 0), -1 - t, t) for t in texts]
+
+    def cost(words, tags):
+        total = 0.0
+        for i, (word, tag) in enumerate(zip(words, tags, strict=True)):
+            total += sq.SHAPE_COST[-1 - word if word < 0 else word, tag] + (sq.START_COST if word < 0 else sq.FOLLOW_COST[tags[i - 1]])[tag]
+        return total
+
+    for words, found in zip(texts, sq.decode(texts), strict=True):
+        least = min(cost(words, tags) for tags in product(range(len(sq.TAGS)), repeat=len(words)))
+        assert len(found) == len(words) and abs(cost(words, found) - least) < 1e-3
+        assert (sq.decode([words])[0] == found).all()
+
+
+def test_built_in_tagger_agrees_with_labels(spark, mid_dir):
+    labels = tm.label_tokens(spark.read.parquet(f"{mid_dir}/tagged_tokens.parquet"))
+    posts = text.clean(spark, mid_dir).select("tid", F.col("tweet").alias("text")).join(labels.select("tid").distinct(), "tid").dropDuplicates(["tid"])
+    items = tg.tag_texts_in_place(posts, ["tid"], F.col("text"), tg.closed_class_lexicon())
+    row = tg.accuracy(items.select("tid", F.inline("items")), labels).first()
+    assert row["misaligned"] == 0 and row["accuracy"] >= 0.85
+
+
+def test_delete_notices_and_other_lines_add_up(spark, tmp_path):
+    # Made-up capture lines for the test; only the first two are notices.
+    lines = ['{"delete": {"status": {"id": 1}}}', '{"delete": {}}', '{"delete": "{not an object"}', '{"delete": null}', "{broken delete", "[]"]
+    spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_path string, line_no bigint, line string").write.parquet(f"{tmp_path}/dump_lines.parquet")
+    folder = str(tmp_path)
+    assert ingest.ingest_delete_notices(spark, folder).first()[0] == 2
+    assert ingest.quarantine_json_lines(spark, folder).count() + ingest.ingest_json_lines(spark, folder).count() == 4
 
 
 def test_json_lines_quarantine(spark):
@@ -85,22 +131,6 @@ def test_json_folder_reader_keeps_declared_schema(spark, tmp_path):
     assert read_raw_lines(spark, str(path)).count() == 3
 
 
-def test_in_place_tagging_equals_row_tagging(spark, small_dir):
-    from echoterms.operators import analysis as an
-    from echoterms.plans import inputs
-
-    texts = an.distinct_texts(inputs.clean(spark, small_dir))
-    model = tg.closed_class_model(spark)
-    rows = tm.tagged_arrays(an.tagged_tokens(texts, model), "doc")
-    arrays = tg.tag_texts_in_place(texts, ["doc"], F.col("text"), model.lexicon)
-
-    def flat(df):
-        return df.select("doc", F.explode("items").alias("e")).select("doc", "e.pos", "e.token", "e.tag")
-
-    assert flat(rows).exceptAll(flat(arrays)).count() == 0
-    assert flat(arrays).exceptAll(flat(rows)).count() == 0
-
-
 def test_tagged_tokens_cover_exactly_the_tokens(spark, small_dir):
     tagged = text.tag_tokens(spark, small_dir)
     tokens = text.tokenize_posts(spark, small_dir)
