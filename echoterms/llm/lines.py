@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,10 +15,29 @@ from pyspark.sql.types import StringType
 
 from .frames import components, map_rows, written
 
-#: Characters of a shingle, and MinHash values per band and bands. Lines of similarity 0.8 share a band
-#: with probability 1 - (1 - 0.8 ** 3) ** 12, over 0.9998.
-SHINGLE, ROWS, BANDS = 8, 3, 12
+SHINGLE = 8
 SIMILARITY = 0.8
+
+
+class Banding(NamedTuple):
+    """MinHash values per band, their number of bands, and the random numbers that they are made with."""
+
+    rows: int
+    bands: int
+    multipliers: np.ndarray
+    offsets: np.ndarray
+
+
+def banding(rows: int, bands: int, seed: int) -> Banding:
+    """Lines of similarity s share a band with probability 1 - (1 - s ** rows) ** bands."""
+    random = np.random.default_rng(seed)
+    numbers = [random.integers(0, 1 << 32, rows * bands, np.uint32) for _ in range(2)]
+    return Banding(rows, bands, numbers[0] | np.uint32(1), numbers[1])
+
+
+#: Of lines of similarity 0.8, the first banding misses under 2 in 10,000. Where it crowds lines together
+#: that have little in common, the second tells them apart and misses under 1 in 100,000.
+FIRST, FINER = banding(3, 12, 7), banding(6, 40, 11)
 #: Lines before it in a band's order that a line is compared with first.
 NEIGHBOURS = 4
 #: Counters that tell rare shingles from common ones; shingles may share one.
@@ -26,9 +46,6 @@ COUNTERS = 1 << 20
 MARKS_HELD = 500_000
 #: Characters of lines that are compared in one go.
 COMPARED_AT_ONCE = 1_000_000
-_RANDOM = np.random.default_rng(7)
-MULTIPLIERS = _RANDOM.integers(0, 1 << 32, ROWS * BANDS, np.uint32) | np.uint32(1)
-OFFSETS = _RANDOM.integers(0, 1 << 32, ROWS * BANDS, np.uint32)
 PRIME = 0x100000001B3
 
 
@@ -50,15 +67,15 @@ def shingles(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return mixed ^ mixed >> np.uint64(29), starts
 
 
-def bands(lines: list[str]) -> np.ndarray:
+def bands(lines: list[str], by: Banding = FIRST) -> np.ndarray:
     """One 64-bit key per line and band; equal keys make lines candidates."""
     hashes, starts = shingles(lines)
     upper = (hashes >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
+    out = np.empty((len(lines), by.bands), np.uint64)
+    for band in range(by.bands):
         key = np.full(len(lines), band + 1, np.uint64)
-        for i in range(band * ROWS, (band + 1) * ROWS):
-            key = (key ^ np.minimum.reduceat(upper * MULTIPLIERS[i] + OFFSETS[i], starts)) * np.uint64(0xFF51AFD7ED558CCD)
+        for i in range(band * by.rows, (band + 1) * by.rows):
+            key = (key ^ np.minimum.reduceat(upper * by.multipliers[i] + by.offsets[i], starts)) * np.uint64(0xFF51AFD7ED558CCD)
             key ^= key >> np.uint64(32)
         out[:, band] = key
     return out.view(np.int64)
@@ -86,8 +103,8 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("line").rlike(r"\S")).withColumn("mark", F.xxhash64("line"))
 
 
-def _band_keys(docs: DataFrame) -> DataFrame:
-    """(mark, key) of lines and their bands; of a line's copies, most are left out where they stand."""
+def _band_keys(lines: DataFrame, by: Banding = FIRST) -> DataFrame:
+    """(mark, key) of ``lines(mark, line)`` and their bands; of a line's copies, most are left out where they stand."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
@@ -97,14 +114,14 @@ def _band_keys(docs: DataFrame) -> DataFrame:
                 new = {mark: i for i, mark in enumerate(part["mark"].to_pylist()) if mark not in met}
                 if not new:
                     continue
-                keys = bands(part["line"].take(pa.array(new.values())).to_pylist())
-                marks = np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
+                keys = bands(part["line"].take(pa.array(new.values())).to_pylist(), by)
+                marks = np.repeat(np.fromiter(new, np.int64, len(new)), by.bands)
                 yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(keys.ravel())], ["mark", "key"])
                 met.update(new)
             if len(met) > MARKS_HELD:
                 met.clear()
 
-    return numbered_lines(docs).select("mark", "line").mapInArrow(run, "mark long, key long")
+    return lines.select("mark", "line").mapInArrow(run, "mark long, key long")
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
@@ -116,7 +133,7 @@ def _met(keys: DataFrame) -> DataFrame:
     """The candidate links, and a link to itself for each mark that has a key with more than ``NEIGHBOURS`` + 2.
 
     Up to ``NEIGHBOURS`` + 2 lines with a key are all linked, and the links grow with the rows however many
-    share one. Lines of larger keys may miss each other here; ``_missed`` finds what they lack. Similar lines
+    share one. Lines of larger keys may miss each other here; ``_crowded_links`` finds what they lack. Similar lines
     share several bands, and each band sorts its members by a mix of its own, so they meet in different
     company. Repeated rows count once.
     """
@@ -216,7 +233,7 @@ def _missed(texts: DataFrame, found: DataFrame) -> DataFrame:
                 marks, groups = (part[name].take(pa.array(line)) for name in ("mark", "component"))
                 yield pa.RecordBatch.from_arrays([marks, groups, *map(pa.array, columns)], ["mark", "component", "size", "place", "shingle"])
 
-    lines = texts.join(found, F.col("mark") == F.col("node"), "left").select("mark", F.coalesce("component", "mark").alias("component"), "line")
+    lines = _grouped(texts, found).select("mark", "component", "line")
     rare = written(lines.mapInArrow(run, "mark long, component long, size long, place long, shingle long"), "line-shingles")
     shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rare = rare.join(shared.select("shingle", "low"), "shingle")
@@ -252,6 +269,40 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_rows(pairs.join(left, "a").join(right, "b").select("a", "b", "line_a", "line_b"), run, "a long, b long")
 
 
+def _grouped(marks: DataFrame, found: DataFrame) -> DataFrame:
+    """``marks(mark, ...)`` with their ``component`` in ``found(node, component)``; a line without links is its own."""
+    return marks.join(found, F.col("mark") == F.col("node"), "left").withColumn("component", F.coalesce("component", "mark")).drop("node")
+
+
+def _apart(links: DataFrame, found: DataFrame) -> DataFrame:
+    """The links (a, b) between different components, with these as (from, to)."""
+    ends = links
+    for end, group in (("a", "from"), ("b", "to")):
+        ends = _grouped(ends.withColumnRenamed(end, "mark"), found).withColumnRenamed("mark", end).withColumnRenamed("component", group)
+    return ends.where(F.col("from") != F.col("to"))
+
+
+def _joined(found: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """``found(node, component)`` after further links; only components that these touch are looked at again."""
+    groups = _apart(links, found).select(F.col("from").alias("a"), F.col("to").alias("b"))
+    merged = components(groups, name).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    kept = found.join(merged, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+    alone = merged.join(found, F.col("old") == F.col("node"), "left_anti").select(F.col("old").alias("node"), F.col("new").alias("component"))
+    return written(kept.unionByName(alone), f"{name}-joined")
+
+
+def _crowded_links(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with all links of ``texts(mark, line)``, the lines of crowded keys, that it lacks.
+
+    Most of these lines only share a few common shingles, so a finer banding puts them into small keys, each
+    compared in full. What still crowds is alike, and meets by its rarest shingles.
+    """
+    met = written(_met(_band_keys(texts, FINER)), "line-pairs")
+    found = _joined(found, _verified(_apart(met.where("a <> b"), found).select("a", "b"), texts), "finer-lines")
+    alike = texts.join(met.where("a = b").select(F.col("a").alias("mark")), "mark", "left_semi")
+    return _joined(found, _verified(_missed(alike, found), texts), "more-lines")
+
+
 def _order(doc_id: Column, line_no: Column) -> Column:
     return F.struct(doc_id.isNull().alias("late"), doc_id.alias("doc_id"), line_no.alias("line_no"))
 
@@ -265,12 +316,11 @@ def line_classes(docs: DataFrame) -> DataFrame:
     and blank texts have no line.
     """
     lines = written(numbered_lines(docs).select("doc_id", "line_no", "mark"), "lines")
-    met = written(_met(_band_keys(docs)), "line-pairs")
+    met = written(_met(_band_keys(numbered_lines(docs))), "line-pairs")
     texts = _texts(met, docs)
     found = components(_verified(met.where("a <> b"), texts), "lines")
     crowd = texts.join(met.where("a = b").select(F.col("a").alias("mark")), "mark", "left_semi")
-    more = _verified(_missed(crowd, found), texts)
-    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "more-lines")
+    found = _crowded_links(written(crowd, "crowded-lines"), found)
     firsts = lines.groupBy("mark").agg(F.min(_order(F.col("doc_id"), F.col("line_no"))).alias("first"))
     classed = firsts.join(found, F.col("mark") == F.col("node"), "left")
     classed = classed.select("mark", "first", F.coalesce("component", "mark").alias("component"))
