@@ -14,13 +14,15 @@ from xxhash import xxh64_intdigest
 
 from echoterms.session import work_folder
 
-from .frames import fold, map_rows, written
+from .frames import fold, map_rows, shuffles_removed, written
 
 #: Stand-in for the end of a text; words have no white space.
 END = xxh64_intdigest(b" end")
 #: Numbers of a word that training lacks, of what precedes a text's first word, and of the first known word.
 UNKNOWN, BEFORE, FIRST = range(3)
 HALF = np.uint64(32)
+#: Files of a table's shard, in the order in which they are written; the last two are small.
+PARTS = ("upper", "lower", "codes", "kinds", "large")
 #: Tokens a task counts before it hands on what it has.
 COUNTED_AT_ONCE = 3_000_000
 
@@ -105,39 +107,61 @@ def few(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
+def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of numbers as one byte each: codes, the rows that codes from 1 stand for, and the rest as (place, numbers).
+
+    The 255 most frequent rows of numbers up to 255 have a code; 0 marks the rest.
+    """
+    scale = 256 ** np.arange(values.shape[1])
+    packed = np.where((values <= 255).all(axis=1), values @ scale, 0)
+    kinds, kind, times = np.unique(packed, return_inverse=True, return_counts=True)
+    often = np.argsort(-times * (kinds > 0), kind="stable")[:255]
+    often = often[kinds[often] > 0]
+    code = np.zeros(len(kinds), np.uint8)
+    code[often] = np.arange(1, len(often) + 1)
+    codes = code[kind]
+    rest = np.flatnonzero(codes == 0)
+    return codes, kinds[often][:, None] // scale % 256, np.c_[rest, values[rest]]
+
+
 @dataclass
 class Table:
     """Sorted keys with columns of numbers, in files that workers map into memory.
 
     A key's shard follows from the upper bits of the key itself, or of another that is given with it.
+    Unless ``whole``, keys are stored without their last 16 bits: of the absent ones that are looked up in
+    a shard of a million, about one in 300 million is then taken for another.
     """
 
     folder: str
     kind: str
     shards: int
     width: int = 1
+    whole: bool = False
     opened: dict = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"opened": {}}
 
+    def _halves(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rest = keys.astype(np.uint32) if self.whole else (keys >> np.uint64(16)).astype(np.uint16)
+        return (keys >> HALF).astype(np.uint32), rest
+
     def save(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Write a shard under a name of its own, then give it its final name in one step."""
-        values = values.reshape(len(keys), -1)
-        large = np.flatnonzero((values > 255).any(axis=1))
-        small = values.astype(np.uint8)
-        small[large] = 0
-        for name, data in (("keys", keys), ("large", np.c_[large, values[large]]), ("values", small)):
+        parts = (*self._halves(keys), *coded(values.reshape(len(keys), -1)))
+        for name, data in zip(PARTS, parts, strict=True):
             part = f"{self.folder}/{self.kind}-{shard}-{uuid.uuid4().hex}"
             with open(part, "wb") as f:
                 np.save(f, data)
             os.replace(part, f"{self.folder}/{self.kind}-{shard}.{name}.npy")
 
     def _open(self, shard: int) -> tuple[np.ndarray, ...] | None:
-        """Keys, values of one byte, and the rows (place, values) that need more; those are zero among the others."""
+        """Both parts of the keys, and the codes of their values with what the codes mean."""
         if shard not in self.opened:
-            keys, values, large = (f"{self.folder}/{self.kind}-{shard}.{name}.npy" for name in ("keys", "values", "large"))
-            self.opened[shard] = (np.load(keys, mmap_mode="r"), np.load(values, mmap_mode="r"), np.load(large)) if os.path.exists(values) else None
+            path = f"{self.folder}/{self.kind}-{shard}"
+            held = os.path.exists(f"{path}.{PARTS[-1]}.npy")
+            self.opened[shard] = tuple(np.load(f"{path}.{name}.npy", mmap_mode="r" if name in PARTS[:3] else None) for name in PARTS) if held else None
         return self.opened[shard]
 
     def _hits(self, keys: np.ndarray, by: np.ndarray) -> Iterable[tuple]:
@@ -148,19 +172,24 @@ class Table:
         for i in np.flatnonzero(np.diff(bounds)):
             if held := self._open(int(i)):
                 part = order[bounds[i] : bounds[i + 1]]
-                at = np.minimum(np.searchsorted(held[0], keys[part]), len(held[0]) - 1)
-                hit = held[0][at] == keys[part]
+                upper, lower = self._halves(keys[part])
+                at = np.minimum(np.searchsorted(held[0], upper), len(held[0]) - 1)
+                on = np.arange(len(at))
+                while len(on):  # keys with the same upper half lie in a row
+                    on = on[(held[0][at[on]] == upper[on]) & (held[1][at[on]] < lower[on]) & (at[on] + 1 < len(held[0]))]
+                    at[on] += 1
+                hit = (held[0][at] == upper) & (held[1][at] == lower)
                 yield int(i), part[hit], at[hit], held
 
     def find(self, keys: np.ndarray, by: np.ndarray | None = None) -> np.ndarray:
         """The values of keys, zeros where a key is absent. Keys are looked up in order, each once."""
         asked, first, back = np.unique(keys, return_index=True, return_inverse=True)
         out = np.zeros((len(asked), self.width), np.int64)
-        for _, part, at, (_, values, large) in self._hits(asked, asked if by is None else by[first]):
-            got = values[at].astype(np.int64)
-            more = np.flatnonzero(got[:, 0] == 0)
-            got[more] = large[np.searchsorted(large[:, 0], at[more]), 1:]
-            out[part] = got
+        for _, part, at, (*_, codes, kinds, large) in self._hits(asked, asked if by is None else by[first]):
+            code = codes[at]
+            rare = code == 0
+            out[part[~rare]] = kinds[code[~rare] - 1]
+            out[part[rare]] = large[np.searchsorted(large[:, 0], at[rare]), 1:]
         return out[back]
 
     def numbers(self, keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -229,7 +258,7 @@ def train(docs: DataFrame, folder: str, order: int = 3) -> Model:
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("text").cast("binary"))
-    words = Table(folder, "words", shards)
+    words = Table(folder, "words", shards, whole=True)
 
     def count_words(rows: Iterator[tuple]) -> Iterable[tuple]:
         for tokens, _ in _token_runs(rows):
@@ -241,7 +270,9 @@ def train(docs: DataFrame, folder: str, order: int = 3) -> Model:
             words.save(shard, keys[:, 0], counts)
             yield shard, len(keys), int(counts.sum())
 
-    found = map_rows(map_rows(texts, count_words, BLOCKS, 64).repartition(shards, "shard"), save_words, "shard int, types long, tokens long").collect()
+    counted = map_rows(texts, count_words, BLOCKS, 64).repartition(shards, "shard")
+    with shuffles_removed(docs.sparkSession):
+        found = map_rows(counted, save_words, "shard int, types long, tokens long").collect()
     sizes = np.zeros(shards, np.int64)
     for row in found:
         sizes[row["shard"]] = row["types"]
@@ -278,10 +309,11 @@ def _level(blocks: DataFrame, folder: str, n: int, shards: int) -> tuple[tuple[T
                 values = np.stack([np.add.reduceat(c.astype(np.int64), starts) for c in columns], axis=1)
                 order = np.argsort(by[starts])
                 contexts.save(shard, by[starts][order], values[order])
-                shorter, before = summed(found[:, 1:])
+                # What starts a text has nothing before it to be counted, so its own count stands.
+                shorter, before = summed(found[:, 1:], np.where(found[:, 1] == BEFORE, counts, 1))
                 yield from _spread(shorter, before, gram_keys(shorter)[1], shards)
 
-    out = written(map_rows(blocks.repartition(shards, "shard"), merged, BLOCKS, 64), f"model-grams{n}")
+    out = written(map_rows(blocks.repartition(shards, "shard"), merged, BLOCKS, 64), f"model-grams{n}", "zstd")
     totals = np.zeros(6, np.int64)
     for row in out.where("shard < 0").collect():
         totals += np.frombuffer(row["rows"], np.int64)
