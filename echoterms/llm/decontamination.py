@@ -76,6 +76,6 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which a window of an item occurs."""
+    """``docs`` without the documents in which a window of an item occurs; rows without doc_id stay."""
     found = contamination(docs.select("doc_id", "text"), items).where("contaminated").select("doc_id")
     return docs.join(found, "doc_id", "left_anti")

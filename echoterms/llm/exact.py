@@ -45,9 +45,9 @@ def combine(left: tuple[int, int, int, int], right: tuple[int, int, int, int]) -
 
 
 def _chunks(text: Column) -> Column:
-    """A text cut into numbered chunks; an empty text has one empty chunk."""
-    cut = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.length(text) - 1, F.lit(0)) / CHUNK).cast("int")), lambda i: F.substring(text, i * CHUNK + 1, F.lit(CHUNK)))
-    return F.posexplode(cut).alias("part", "chunk")
+    """A text cut into numbered chunks in one pass, which needs a possessive pattern; an empty text has one empty chunk."""
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}+"), F.lit(0))
+    return F.posexplode(F.when(F.length(text) > CHUNK, cut).otherwise(F.array(text))).alias("part", "chunk")
 
 
 def _combined(parts: Column) -> Column:

@@ -101,7 +101,7 @@ def components(edges: DataFrame, name: str) -> DataFrame:
 
 
 def _state(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b") % 1_000_003).alias("mark")).first()
+    row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")).alias("mark")).first()
     return int(row["n"]), int(row["mark"] or 0)
 
 

@@ -53,13 +53,25 @@ def gram_keys(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def summed(rows: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows in order of their columns, and the sum of each one's counts, which are 1 by default."""
-    order = np.lexsort(rows.T[::-1])
-    rows = rows[order]
-    starts = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)][: len(rows)])
+    """Distinct rows in order of their columns, and the sum of each one's counts, which are 1 by default.
+
+    Columns after the first have 32 bits: each joins the rank of the columns before it in one number.
+    """
+    rank = rows[:, 0].astype(np.uint64)
+    for i in range(1, rows.shape[1]):
+        if i > 1:
+            rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
+        rank = rank << HALF | rows[:, i]
+    order = np.argsort(rank)
+    starts = np.flatnonzero(changes(rank[order]))
     if counts is None:
-        return rows[starts], np.diff(np.r_[starts, len(rows)])
-    return rows[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
+        return rows[order[starts]], np.diff(np.r_[starts, len(rows)])
+    return rows[order[starts]], np.add.reduceat(counts[order], starts) if len(starts) else counts
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    return np.r_[True, values[1:] != values[:-1]][: len(values)]
 
 
 def narrow(counts: np.ndarray) -> np.ndarray:
@@ -71,14 +83,19 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> HALF) * np.uint64(shards) >> HALF).astype(np.int64)
 
 
-def _spread(rows: np.ndarray, counts: np.ndarray, by: np.ndarray, shards: int) -> Iterable[tuple]:
-    """Rows dealt by the keys ``by``, as blocks (shard, rows, counts); equal bytes of rows lie together, to compress well."""
-    shard = shard_of(by, shards)
+def _dealt(by: np.ndarray, shards: int) -> Iterable[tuple[int, np.ndarray]]:
+    """Each shard that the keys ``by`` choose, with their places in order."""
+    shard = shard_of(by, shards).astype(np.min_scalar_type(shards))  # few bytes sort in linear time
     order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+    bounds = np.r_[0, np.cumsum(np.bincount(shard, minlength=shards))]
     for i in np.flatnonzero(np.diff(bounds)):
-        part = order[bounds[i] : bounds[i + 1]]
-        yield int(i), rows[part].view(np.uint8).reshape(len(part), -1).T.tobytes(), narrow(counts[part]).tobytes()
+        yield int(i), order[bounds[i] : bounds[i + 1]]
+
+
+def _spread(rows: np.ndarray, counts: np.ndarray, by: np.ndarray, shards: int) -> Iterable[tuple]:
+    """Rows dealt by the keys ``by``, as blocks (shard, rows, counts); equal bytes of rows lie together, to compress well."""
+    for i, part in _dealt(by, shards):
+        yield i, rows[part].view(np.uint8).reshape(len(part), -1).T.tobytes(), narrow(counts[part]).tobytes()
 
 
 def _gathered(blocks: Iterable[tuple], kind: type, width: int) -> Iterable[tuple[int, np.ndarray, np.ndarray]]:
@@ -161,44 +178,43 @@ class Table:
         if shard not in self.opened:
             path = f"{self.folder}/{self.kind}-{shard}"
             held = os.path.exists(f"{path}.{PARTS[-1]}.npy")
-            self.opened[shard] = tuple(np.load(f"{path}.{name}.npy", mmap_mode="r" if name in PARTS[:3] else None) for name in PARTS) if held else None
+            self.opened[shard] = tuple(np.asarray(np.load(f"{path}.{name}.npy", mmap_mode="r" if name in PARTS[:3] else None)) for name in PARTS) if held else None
         return self.opened[shard]
 
-    def _hits(self, keys: np.ndarray, by: np.ndarray) -> Iterable[tuple]:
-        """For each shard that has some of the keys: its number, their places in ``keys`` and in it, and its tables."""
-        shard = shard_of(by, self.shards)
-        order = np.argsort(shard, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for i in np.flatnonzero(np.diff(bounds)):
-            if held := self._open(int(i)):
-                part = order[bounds[i] : bounds[i + 1]]
-                upper, lower = self._halves(keys[part])
-                at = np.minimum(np.searchsorted(held[0], upper), len(held[0]) - 1)
-                on = np.arange(len(at))
-                while len(on):  # keys with the same upper half lie in a row
-                    on = on[(held[0][at[on]] == upper[on]) & (held[1][at[on]] < lower[on]) & (at[on] + 1 < len(held[0]))]
-                    at[on] += 1
-                hit = (held[0][at] == upper) & (held[1][at] == lower)
-                yield int(i), part[hit], at[hit], held
-
-    def find(self, keys: np.ndarray, by: np.ndarray | None = None) -> np.ndarray:
-        """The values of keys, zeros where a key is absent. Keys are looked up in order, each once."""
-        asked, first, back = np.unique(keys, return_index=True, return_inverse=True)
-        out = np.zeros((len(asked), self.width), np.int64)
-        for _, part, at, (*_, codes, kinds, large) in self._hits(asked, asked if by is None else by[first]):
-            code = codes[at]
-            rare = code == 0
-            out[part[~rare]] = kinds[code[~rare] - 1]
-            out[part[rare]] = large[np.searchsorted(large[:, 0], at[rare]), 1:]
-        return out[back]
-
-    def numbers(self, keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The keys' places in the whole table, counted from each shard's first number; ``UNKNOWN`` if absent."""
-        asked, back = np.unique(keys, return_inverse=True)
-        out = np.full(len(asked), UNKNOWN, np.uint32)
-        for shard, part, at, _ in self._hits(asked, asked):
-            out[part] = firsts[shard] + at
-        return out[back]
+    def find(self, keys: np.ndarray, by: np.ndarray | None = None, firsts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The values of keys, zeros where a key is absent, and their places in the whole table.
+
+        Places count from each shard's number in ``firsts`` and are ``UNKNOWN`` for absent keys. Keys are
+        looked up in order, each once.
+        """
+        order = np.argsort(keys)
+        new = changes(keys[order])
+        asked, by = keys[order[new]], (keys if by is None else by)[order[new]]
+        values, places = np.zeros((len(asked), self.width), np.int64), np.full(len(asked), UNKNOWN, np.uint32)
+        for shard, part in _dealt(by, self.shards):
+            if held := self._open(shard):
+                at, hit = self._places(asked[part], *held[:2])
+                part, at = part[hit], at[hit]
+                codes, kinds, large = held[2:]
+                code = codes[at]
+                rare = code == 0
+                values[part[~rare]] = kinds[code[~rare] - 1]
+                values[part[rare]] = large[np.searchsorted(large[:, 0], at[rare]), 1:]
+                if firsts is not None:
+                    places[part] = firsts[shard] + at
+        back = np.empty(len(keys), np.int64)
+        back[order] = np.cumsum(new) - 1
+        return values[back], places[back]
+
+    def _places(self, keys: np.ndarray, uppers: np.ndarray, lowers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where keys stand in a shard, and whether they do."""
+        upper, lower = self._halves(keys)
+        at = np.minimum(np.searchsorted(uppers, upper), len(uppers) - 1)
+        on = np.arange(len(at))
+        while len(on):  # keys with the same upper half lie in a row
+            on = on[(uppers[at[on]] == upper[on]) & (lowers[at[on]] < lower[on]) & (at[on] + 1 < len(uppers))]
+            at[on] += 1
+        return at, (uppers[at] == upper) & (lowers[at] == lower)
 
 
 @dataclass
@@ -223,16 +239,17 @@ class Model:
 
     def log10(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in training and log10 probability; ``starts`` are the texts' first tokens."""
-        rows = grams(self.words.numbers(tokens, self.firsts), starts, len(self.levels))
+        known, numbers = self.words.find(tokens, firsts=self.firsts)
+        rows = grams(numbers, starts, len(self.levels))
         p = np.full(len(tokens), 1 / (self.types + 1))
         for n, level in enumerate(self.levels, 1):
             keys, by = gram_keys(rows[:, -n:])
-            count = level.grams.find(keys, by)[:, 0]
-            context = (level.contexts.find(by) if n > 1 else np.tile(level.totals, (len(keys), 1))).astype(float)
+            count = level.grams.find(keys, by)[0][:, 0]
+            context = (level.contexts.find(by)[0] if n > 1 else np.tile(level.totals, (len(keys), 1))).astype(float)
             total = np.maximum(context[:, 0], 1)
             left = np.where(context[:, 0] > 0, context[:, 1:] @ level.discounts[1:] / total, 1)
             p = np.maximum(count - level.discounts[np.minimum(count, 3)], 0) / total + left * p
-        return self.words.find(tokens)[:, 0], np.log10(p)
+        return known[:, 0], np.log10(p)
 
 
 def _token_runs(rows: Iterable[tuple]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
@@ -283,7 +300,7 @@ def train(docs: DataFrame, folder: str, order: int = 3) -> Model:
 
     def count_grams(rows: Iterator[tuple]) -> Iterable[tuple]:
         for run, starts in _token_runs(rows):
-            found, counts = summed(grams(words.numbers(run, firsts), starts, order))
+            found, counts = summed(grams(words.find(run, firsts=firsts)[1], starts, order))
             yield from _spread(found, counts, gram_keys(found)[1], shards)
 
     blocks, levels = map_rows(texts, count_grams, BLOCKS, 64), []
@@ -304,7 +321,7 @@ def _level(blocks: DataFrame, folder: str, n: int, shards: int) -> tuple[tuple[T
             table.save(shard, keys[order], counts[order])
             yield -1, np.r_[counts.sum(), few(counts), (counts >= 3).sum()].astype(np.int64).tobytes(), b""
             if n > 1:
-                starts = np.flatnonzero(np.r_[True, by[1:] != by[:-1]])
+                starts = np.flatnonzero(changes(by))
                 columns = [counts, counts == 1, counts == 2, counts >= 3]
                 values = np.stack([np.add.reduceat(c.astype(np.int64), starts) for c in columns], axis=1)
                 order = np.argsort(by[starts])

@@ -347,7 +347,7 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with only the lines that stay; a document that loses its last non-blank line goes.
 
-    Documents without any line to begin with stay as they are.
+    Documents without any line to begin with stay as they are, and so do rows without doc_id.
     """
     gone = line_classes(docs.select("doc_id", "text")).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     rows = docs.join(gone, "doc_id", "left")

@@ -135,7 +135,7 @@ class Packer:
         self.pieces = [p for p, stays in zip(self.pieces, here, strict=True) if stays]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, limits: Limits | None = None, pool: int = 512) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, limits: Limits | None = None, pool: int = 512, prompt: str | None = None) -> DataFrame:
     """Every token of ``docs(doc_id, text)`` in sequences within ``limits``, one row per piece.
 
     A document is its text's ids and then ``end``; null counts as empty, so each has a token at least.
@@ -143,8 +143,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, limits: Limits
     their place in the packing (sequence_id, offset). Each task packs its own documents, ``pool`` of
     them at a time; what is left over joins the next pool, so only a task's last few sequences are short.
     ``tokenizer`` is the vocabulary's path on every worker; it must ignore case and drop white space.
+
+    ``prompt`` names a column with the number of tokens at each text's start that bear no loss; null counts
+    as 0, and so do all without the column. By default a sequence may hold as many pieces as tokens, so
+    that documents of a few tokens fill it too.
     """
-    held = limits or Limits()
+    held = limits or Limits(segments=Limits.tokens)
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         encoder, packer = Encoder(tokenizer, end), Packer(held)
@@ -170,9 +174,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, limits: Limits
 
         def pooled() -> None:
             nonlocal count
-            for (doc_id, _), coded in zip(some, encoder.encode([t or b"" for _, t in some]), strict=True):
+            for (doc_id, _, free), coded in zip(some, encoder.encode([t or b"" for _, t, _ in some]), strict=True):
                 ids[count] = (doc_id, coded)
-                packer.add(count, len(coded) // 4)
+                packer.add(count, len(coded) // 4, free)
                 count += 1
             some.clear()
 
@@ -185,4 +189,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, limits: Limits
         yield from packed(last=True)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return map_rows(docs.select("doc_id", F.col("text").cast("binary")), run, schema)
+    free = F.coalesce(F.col(prompt).cast("int"), F.lit(0)) if prompt else F.lit(0)
+    return map_rows(docs.select("doc_id", F.col("text").cast("binary"), free.alias("free")), run, schema)

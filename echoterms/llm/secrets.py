@@ -74,17 +74,31 @@ def random_strings(text: str, vocabulary: tiktoken.Encoding, ratio: float, shape
                 yield from search(start, start + len(part), joints[1:])
                 start += len(part) + 1
 
-    found, taken = [], sorted((start, end) for start, end, _ in shapes)
+    found, taken, first = [], disjoint(shapes), 0
     for m in CANDIDATE.finditer(text):
+        while first < len(taken) and taken[first][1] <= m.start():
+            first += 1
         if KNOWN.fullmatch(m[0]):
             continue
-        at = m.start()
-        for start, end in [*((s, e) for s, e in taken if s < m.end() and m.start() < e), (m.end(), m.end())]:
-            found += search(at, start, JOINTS)
-            at = max(at, end)
+        at, i = m.start(), first
+        while i < len(taken) and taken[i][0] < m.end():
+            found += search(at, taken[i][0], JOINTS)
+            at = taken[i][1]
+            i += 1
+        found += search(at, m.end(), JOINTS)
     return found
 
 
+def disjoint(spans: Iterable[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """What spans cover, as ranges in order that don't overlap."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if out and start <= out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
 def joined(spans: list[tuple[int, int, str]]) -> str:
     """kind:start:end of spans, by start and then kind, joined by commas."""
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))))

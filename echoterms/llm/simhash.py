@@ -150,6 +150,10 @@ def fingerprint_components(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: that with the smallest doc_id."""
-    firsts = near_duplicates(docs.select("doc_id", "text")).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """``docs`` with one document of each near-duplicate component: that with the smallest doc_id.
+
+    Rows without doc_id stay, as nothing tells which of them a decision is about. Rows that repeat both
+    doc_id and text stay once. A doc_id with several texts goes if all of them have a copy that stays.
+    """
+    found = near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
+    return docs.join(found.where("doc_id <> component_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])

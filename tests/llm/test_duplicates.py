@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from xxhash import xxh64_intdigest
@@ -133,6 +134,25 @@ def test_repeated_rows_and_missing_ids(spark):
     assert {r.keep_doc_id for r in lines.line_classes(docs).collect()} == {1}
 
 
+def test_near_copies_go_and_rows_without_id_stay(spark):
+    copied, own, other = ("made up text for copies", "a text that stands alone here", "one more text of its own kind")
+    rows = [(1, copied, 1), (2, copied, 2), (2, own, 3), (3, copied, 4), (4, other, 5), (4, other, 6), (None, copied, 7), (None, "clean", 8), (None, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, copied), (2, copied), (2, own), (4, other), (None, copied), (None, "clean"), (None, None)])
+
+
+def test_chunks_join_to_the_text(spark):
+    texts = ["", "a", "é\n𝄞" * 50_000, "x" * exact.CHUNK, "x" * (exact.CHUNK + 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    chunks = defaultdict(dict)
+    for r in docs.select("doc_id", exact._chunks(docs["text"])).collect():
+        chunks[r.doc_id][r.part] = r.chunk
+    assert ["".join(chunks[i][k] for k in sorted(chunks[i])) for i in range(5)] == texts
+    assert [len(chunks[i]) for i in range(5)] == [1, 1, 3, 1, 2]
+
+
 def test_line_candidates_across_batches(spark):
     small = {key: [10 * key + i for i in range(key)] for key in range(1, 7)}
     rows = [(key, mark) for key, marks in small.items() for mark in marks] + [(9, mark) for mark in range(1000, 1200)]
