@@ -24,7 +24,7 @@ HALF = np.uint64(32)
 #: Files of a table's shard, in the order in which they are written; the last two are small.
 PARTS = ("upper", "lower", "codes", "kinds", "large")
 #: Tokens a task counts before it hands on what it has.
-COUNTED_AT_ONCE = 3_000_000
+COUNTED_AT_ONCE = 1_500_000
 
 
 def token_hashes(text: bytes | None) -> np.ndarray:
@@ -138,7 +138,7 @@ def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     code[often] = np.arange(1, len(often) + 1)
     codes = code[kind]
     rest = np.flatnonzero(codes == 0)
-    return codes, kinds[often][:, None] // scale % 256, np.c_[rest, values[rest]]
+    return codes, (kinds[often][:, None] // scale % 256).astype(np.uint8), np.c_[rest, values[rest]]
 
 
 @dataclass
