@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,32 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from echoterms.session import work_folder
+from echoterms.session import written
 
 #: Rows turned into Python objects at a time; bounds a task's memory whatever the Arrow batch holds.
 ROWS_AT_ONCE = 256
-#: Whether Spark removes the shuffle files of a query as soon as it has ended.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Queries run inside leave no shuffle files behind; the session's own setting returns afterwards."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
-def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """``df`` stored as Parquet under ``spark.checkpoint.dir`` and read back, which cuts its lineage."""
-    spark = df.sparkSession
-    path = work_folder(spark, name)
-    with shuffles_removed(spark):
-        df.write.parquet(path, compression=compression)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from echoterms.session import work_folder
+from echoterms.session import shuffles_removed, work_folder
 
-from .frames import fold, map_rows, shuffles_removed, written
+from .frames import fold, map_rows, written
 
 #: Stand-in for the end of a text; words have no white space.
 END = xxh64_intdigest(b" end")
