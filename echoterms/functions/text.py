@@ -7,6 +7,7 @@ generation with no Python in the hot path.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -99,6 +100,29 @@ def ascii_fold(text: Column | str) -> Column:
     return F.regexp_replace(out, FOLD_DROP_PATTERN, "")
 
 
+def frequencies(tokens_col: Column) -> Column:
+    """A map from each token of an array to how often it occurs there.
+
+    Tokens are sorted, so that equal ones form runs; a run's length is the distance to the start of the next.
+    """
+
+    def runs(found: Column) -> Column:
+        """Where runs of equal tokens start, and the end of the last."""
+        size = F.size(found)
+        return F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | (F.get(found, i) != F.get(found, i - 1)))
+
+    def counted(found: Column, starts: Column) -> Column:
+        entry = lambda i, end: F.struct(F.get(found, i).alias("token"), (end - i).cast("bigint").alias("n"))
+        return F.map_from_entries(F.zip_with(F.slice(starts, 1, F.size(starts) - 1), F.slice(starts, 2, F.size(starts)), entry))
+
+    return _with_value(F.sort_array(tokens_col), lambda found: _with_value(runs(found), lambda starts: counted(found, starts)))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def ngrams(tokens_col: Column, n: int) -> Column:
     """All runs of ``n`` consecutive tokens, joined by single spaces, in order."""
     size = F.size(tokens_col)

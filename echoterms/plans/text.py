@@ -61,17 +61,9 @@ SELECT tid, {duck.sentence_count(duck.strip_urls('text'))} AS sentence_count FRO
 def token_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's tokens as a map from token to its frequency in the post.
 
-    Counting is an explode and a group by (tid, token); both reuse the partitioning
-    by tid, so the only shuffle is the one that makes the texts distinct.
+    Each post is counted within its own row, so a task never holds the tokens of many posts.
     """
-    stripped = strip_urls(spark, folder)
-    counts = (
-        stripped.select("tid", F.explode_outer(tx.tokens("stripped")).alias("token"))
-        .groupBy("tid", "token")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    entry = F.when(F.col("token").isNotNull(), F.struct("token", "n"))
-    return counts.groupBy("tid").agg(F.map_from_entries(F.collect_list(entry)).alias("tokens"))
+    return strip_urls(spark, folder).select("tid", tx.frequencies(tx.tokens("stripped")).alias("tokens"))
 
 
 TOKEN_MAP_SQL = f"""
