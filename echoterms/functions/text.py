@@ -127,6 +127,7 @@ def ngrams(tokens_col: Column, n: int) -> Column:
     """All runs of ``n`` consecutive tokens, joined by single spaces, in order."""
     size = F.size(tokens_col)
     idx = F.sequence(F.lit(1), size - n + 1)
-    return F.when(size >= n, F.transform(idx, lambda i: F.array_join(F.slice(tokens_col, i, n), " "))).otherwise(
+    gram = lambda i: F.concat_ws(" ", *[F.get(tokens_col, i - 1 + k) for k in range(n)])
+    return F.when(size >= n, F.transform(idx, gram)).otherwise(
         F.array().cast("array<string>")
     )

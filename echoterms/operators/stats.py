@@ -73,18 +73,15 @@ def weighted_terms(
 def token_weighted(posts: DataFrame, tokens_col, group_cols: list[str], term: str = "term") -> DataFrame:
     """Statistics of terms produced in place by an array expression over each post.
 
-    Used where terms come straight from the text (tokens, n-grams); no join is needed.
+    Used where terms come straight from the text (tokens, n-grams); no join is needed. Both metrics are
+    summed in one row per term, so each term is shuffled once.
     Returns ``group_cols, metric, <term>, total, occurrences``.
     """
-    entries = F.array(
-        *[F.struct(F.lit(m).alias("metric"), F.col(c).alias("w")) for m, c in METRICS.items()]
-    )
-    return (
-        posts.select(*group_cols, F.explode(entries).alias("e"), tokens_col.alias("_terms"))
-        .where(F.col("e.w") > 0)
-        .select(*group_cols, F.col("e.metric").alias("metric"), F.col("e.w").alias("w"), F.explode("_terms").alias(term))
-        .groupBy(*group_cols, "metric", term)
-        .agg(F.sum("w").alias("total"), F.count(F.lit(1)).alias("occurrences"))
+    counting = posts.where(F.greatest(*METRICS.values()) > 0)
+    # The outer form keeps the optimizer from computing the terms a second time to drop posts without any.
+    terms = counting.select(*group_cols, *METRICS.values(), F.explode_outer(tokens_col).alias(term)).where(F.col(term).isNotNull())
+    return metric_weights(terms, [*group_cols, term]).select(
+        *group_cols, "metric", term, F.col("w_total").alias("total"), F.col("w_posts").alias("occurrences")
     )
 
 

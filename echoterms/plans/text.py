@@ -76,13 +76,15 @@ FROM ({STRIP_URLS_SQL}) s LEFT JOIN (
 
 
 def ngram_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Bigram and trigram statistics per author over all time."""
+    """Bigram and trigram statistics per author over all time.
+
+    Both lengths are counted in one pass; tokens hold no space, so an n-gram's spaces tell its length.
+    """
     posts = clean(spark, folder).select("uid", "retweet_count", "favorite_count", tx.post_tokens("tweet").alias("tokens"))
-    per_n = []
-    for n in (2, 3):
-        stats = token_weighted(posts, tx.ngrams(F.col("tokens"), n), ["uid"], term="ngram")
-        per_n.append(stats.select("uid", "metric", F.lit(n).alias("n"), "ngram", "total", "occurrences"))
-    return per_n[0].unionByName(per_n[1])
+    grams = F.concat(*[tx.ngrams(F.col("tokens"), n) for n in (2, 3)])
+    stats = token_weighted(posts, grams, ["uid"], term="ngram")
+    n = (F.length("ngram") - F.length(F.replace("ngram", F.lit(" "), F.lit(""))) + 1).cast("int").alias("n")
+    return stats.select("uid", "metric", n, "ngram", "total", "occurrences")
 
 
 NGRAM_TERMS_SQL = f"""
