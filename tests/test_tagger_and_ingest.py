@@ -137,3 +137,12 @@ def test_tagged_tokens_cover_exactly_the_tokens(spark, small_dir):
     assert tagged.where(F.col("token").isNull() | F.col("tag").isNull()).count() == 0
     assert tagged.select("tid", "pos", "token").exceptAll(tokens).count() == 0
     assert tokens.exceptAll(tagged.select("tid", "pos", "token")).count() == 0
+
+
+def test_tags_are_built_once_per_text_not_once_per_word(spark):
+    # Nothing computed from the decoded tags may be an array that each word builds again to look itself up.
+    texts = spark.createDataFrame([(1, "The small dog runs. It barks")], "doc long, text string")
+    tagged = tg.tag_texts_in_place(texts, ["doc"], F.col("text"), tg.closed_class_lexicon())
+    top = tagged._jdf.queryExecution().executedPlan().toString().split("ArrowEvalPython")[0]
+    assert top.count("transform(") == 1
+    assert [i["tag"] for i in tagged.first()["items"]][:3] == ["DT", "JJ", "NN"]
