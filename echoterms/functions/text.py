@@ -101,21 +101,26 @@ def ascii_fold(text: Column | str) -> Column:
 
 
 def frequencies(tokens_col: Column) -> Column:
-    """A map from each token of an array to how often it occurs there.
+    """A map from each token of an array to how often it occurs there, in order of first occurrence.
 
     Tokens are sorted, so that equal ones form runs; a run's length is the distance to the start of the next.
     """
 
     def runs(found: Column) -> Column:
         """Where runs of equal tokens start, and the end of the last."""
-        size = F.size(found)
-        return F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | (F.get(found, i) != F.get(found, i - 1)))
+        size, token = F.size(found), lambda i: F.get(found, i)["token"]
+        return F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | (token(i) != token(i - 1)))
 
     def counted(found: Column, starts: Column) -> Column:
-        entry = lambda i, end: F.struct(F.get(found, i).alias("token"), (end - i).cast("bigint").alias("n"))
-        return F.map_from_entries(F.zip_with(F.slice(starts, 1, F.size(starts) - 1), F.slice(starts, 2, F.size(starts)), entry))
+        def entry(i: Column, end: Column) -> Column:
+            first = F.get(found, i)
+            return F.struct(first["at"].alias("at"), first["token"].alias("token"), (end - i).cast("bigint").alias("n"))
 
-    return _with_value(F.sort_array(tokens_col), lambda found: _with_value(runs(found), lambda starts: counted(found, starts)))
+        entries = F.zip_with(F.slice(starts, 1, F.size(starts) - 1), F.slice(starts, 2, F.size(starts)), entry)
+        return F.map_from_entries(F.transform(F.sort_array(entries), lambda e: F.struct(e["token"], e["n"])))
+
+    placed = F.transform(tokens_col, lambda token, at: F.struct(token.alias("token"), at.alias("at")))
+    return _with_value(F.sort_array(placed), lambda found: _with_value(runs(found), lambda starts: counted(found, starts)))
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
