@@ -23,31 +23,39 @@ def with_bucket(posts: DataFrame) -> DataFrame:
     return posts.withColumn("bucket_start", base_bucket("creation_date"))
 
 
-def metric_weights(posts: DataFrame, group_cols: list[str], metrics: list[str] | None = None) -> DataFrame:
-    """Per group and metric: summed counts and number of counting posts, one row per metric > 0.
+def metric_sums(posts: DataFrame, group_cols: list[str], metrics: list[str] | None = None) -> DataFrame:
+    """Per group, in one row: each metric's summed counts and number of counting posts.
 
     The map-side partial aggregate collapses repeated texts before the shuffle.
     """
-    names = metrics or list(METRICS)
     aggs = []
-    for m in names:
+    for m in metrics or METRICS:
         c = F.col(METRICS[m])
         aggs.append(F.sum(F.when(c > 0, c)).alias(f"{m}_total"))
         aggs.append(F.count(F.when(c > 0, F.lit(1))).alias(f"{m}_posts"))
-    grouped = posts.groupBy(*group_cols).agg(*aggs)
+    return posts.groupBy(*group_cols).agg(*aggs)
+
+
+def metric_rows(sums: DataFrame, group_cols: list[str], metrics: list[str] | None = None) -> DataFrame:
+    """``metric_sums`` with one row per metric that has counting posts."""
     entries = F.array(
         *[
             F.struct(F.lit(m).alias("metric"), F.col(f"{m}_total").alias("w_total"), F.col(f"{m}_posts").alias("w_posts"))
-            for m in names
+            for m in metrics or METRICS
         ]
     )
     return (
-        grouped.select(*group_cols, F.explode(entries).alias("e"))
+        sums.select(*group_cols, F.explode(entries).alias("e"))
         .select(*group_cols, "e.metric", "e.w_total", "e.w_posts")
         .where(F.col("w_posts") > 0)
     )
 
 
+def metric_weights(posts: DataFrame, group_cols: list[str], metrics: list[str] | None = None) -> DataFrame:
+    """Per group and metric: summed counts and number of counting posts, one row per metric > 0."""
+    return metric_rows(metric_sums(posts, group_cols, metrics), group_cols, metrics)
+
+
 def weighted_terms(
     posts: DataFrame,
     doc_terms: DataFrame,
@@ -70,32 +78,38 @@ def weighted_terms(
     )
 
 
-def token_weighted(posts: DataFrame, tokens_col, group_cols: list[str], term: str = "term") -> DataFrame:
-    """Statistics of terms produced in place by an array expression over each post.
+def token_sums(posts: DataFrame, tokens_col, group_cols: list[str], term: str = "term") -> DataFrame:
+    """``metric_sums`` of terms produced in place by an array expression over each post.
 
     Used where terms come straight from the text (tokens, n-grams); no join is needed. Both metrics are
     summed in one row per term, so each term is shuffled once.
-    Returns ``group_cols, metric, <term>, total, occurrences``.
     """
     counting = posts.where(F.greatest(*METRICS.values()) > 0)
     # The outer form keeps the optimizer from computing the terms a second time to drop posts without any.
     terms = counting.select(*group_cols, *METRICS.values(), F.explode_outer(tokens_col).alias(term)).where(F.col(term).isNotNull())
-    return metric_weights(terms, [*group_cols, term]).select(
-        *group_cols, "metric", term, F.col("w_total").alias("total"), F.col("w_posts").alias("occurrences")
-    )
+    return metric_sums(terms, [*group_cols, term])
 
 
-def merge_stats(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Add two sets of statistics key by key; a missing side adds 0."""
-    cols = [*keys, "total", "occurrences"]
-    return (
-        a.select(*cols)
-        .unionByName(b.select(*cols))
-        .groupBy(*keys)
-        .agg(F.sum("total").alias("total"), F.sum("occurrences").alias("occurrences"))
+def term_rows(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Term statistics ``keys, metric, total, occurrences`` from sums per key, the last of which is the term."""
+    return metric_rows(sums, keys).select(
+        *keys[:-1], "metric", keys[-1], F.col("w_total").alias("total"), F.col("w_posts").alias("occurrences")
     )
 
 
+def token_weighted(posts: DataFrame, tokens_col, group_cols: list[str], term: str = "term") -> DataFrame:
+    """Statistics of terms in each post's array: ``group_cols, metric, <term>, total, occurrences``."""
+    return term_rows(token_sums(posts, tokens_col, group_cols, term), [*group_cols, term])
+
+
+def merge_sums(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Add two sets of ``metric_sums`` key by key; a missing side adds 0.
+
+    A key is one row for both metrics, which halves what an aggregation has to hold.
+    """
+    return a.unionByName(b).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in a.columns if c not in keys])
+
+
 def rollup_all_time(stats: DataFrame) -> DataFrame:
     return stats.groupBy("uid", "metric", "kind", "term").agg(
         F.sum("total").alias("total"), F.sum("occurrences").alias("occurrences")

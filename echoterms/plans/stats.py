@@ -78,20 +78,28 @@ def rollup_all_time(spark: SparkSession, folder: str) -> DataFrame:
     return st.rollup_all_time(bucket_term_stats(spark, folder))
 
 
-def token_bucket_stats(posts: DataFrame) -> DataFrame:
-    """Token statistics per author and bucket, terms straight from the text."""
-    return st.token_weighted(
+TOKEN_KEY = ["uid", "bucket_start", "term"]
+
+
+def token_bucket_sums(posts: DataFrame) -> DataFrame:
+    """Token statistics per author and bucket with both metrics in one row, terms straight from the text."""
+    return st.token_sums(
         posts.select("uid", "bucket_start", "tweet", "retweet_count", "favorite_count"),
         tx.post_tokens("tweet"),
         ["uid", "bucket_start"],
     )
 
 
+def token_bucket_stats(posts: DataFrame) -> DataFrame:
+    """Token statistics per author, bucket and metric."""
+    return st.term_rows(token_bucket_sums(posts), TOKEN_KEY)
+
+
 def merge_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Token statistics of the dump and of the later batch, added key by key."""
-    a = token_bucket_stats(clean_with_bucket(spark, folder))
-    b = token_bucket_stats(clean_with_bucket(spark, folder, BATCH))
-    return st.merge_stats(a, b, ["uid", "bucket_start", "metric", "term"])
+    a = token_bucket_sums(clean_with_bucket(spark, folder))
+    b = token_bucket_sums(clean_with_bucket(spark, folder, BATCH))
+    return st.term_rows(st.merge_sums(a, b, TOKEN_KEY), TOKEN_KEY)
 
 
 # Reference SQL. Keyword stems come from a ``token_stems(token, stem)`` view supplied

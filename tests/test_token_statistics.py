@@ -3,7 +3,7 @@
 import re
 
 from echoterms.functions.text import post_tokens
-from echoterms.operators.stats import token_weighted
+from echoterms.operators.stats import merge_sums, token_sums, token_weighted
 from echoterms.plans.text import ngram_terms
 
 
@@ -24,3 +24,11 @@ def test_terms_are_shuffled_once_for_both_metrics(spark):
     assert {tuple(r) for r in stats.collect()} == {
         (1, "rt", "a", 10, 2), (1, "rt", "b", 5, 1), (1, "fav", "a", 7, 3), (1, "fav", "b", 2, 1),
     }
+
+
+def test_merged_sums_have_one_row_for_both_metrics(spark):
+    # Made up for the test.
+    schema = "uid long, tweet string, retweet_count long, favorite_count long"
+    a, b = (token_sums(spark.createDataFrame(rows, schema), post_tokens("tweet"), ["uid"]) for rows in ([(1, "a b", 5, 0)], [(1, "a", 1, 2)]))
+    merged = merge_sums(a, b, ["uid", "term"])
+    assert sorted(map(tuple, merged.collect())) == [(1, "a", 6, 2, 2, 1), (1, "b", 5, 1, None, 0)]
