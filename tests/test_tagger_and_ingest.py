@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from echoterms.operators import json_lines as jl
@@ -31,6 +32,13 @@ def test_closed_class_tagger_rules(spark):
     assert [e["tag"] for e in items] == ["DT", "RB", "CD", "NNP", "NNP", "JJ", "NNS"]
 
 
+def test_each_distinct_word_has_a_class_inside_and_at_the_start_of_sentences():
+    words = ["the", "The", "NASA", "Lumo", "boss", "2017", "bob_42", "ключ", "sly", "quickly"]
+    inside, first = ([sq.CLASSES[n] for n in row] for row in sq.word_classes(pa.array(words), tg.closed_class_lexicon()))
+    assert inside == ["=DT", "=DT", "capital", "capital", "-", "=CD", "=NNP", "=NN", "-", "ly"]
+    assert first == ["=DT", "=DT", "capital", "^-", "-", "=CD", "=NNP", "=NN", "-", "ly"]
+
+
 def test_phrases_of_plain_sentences(spark):
     posts = ["I saw a cat.", "the cat sleeps", "my cat and the dog", "", None, "She will paint the old yellow door", "Lumo cooks"]
     found = tm.phrases_from_arrays(tagged(spark, *posts), "doc").collect()
