@@ -154,3 +154,12 @@ def test_tags_are_built_once_per_text_not_once_per_word(spark):
     top = tagged._jdf.queryExecution().executedPlan().toString().split("ArrowEvalPython")[0]
     assert top.count("transform(") == 1
     assert [i["tag"] for i in tagged.first()["items"]][:3] == ["DT", "JJ", "NN"]
+
+
+def test_tables_of_a_learned_tagger_are_stored(spark):
+    # Joined as they are computed, they have no known size, and every token is shuffled for each of them.
+    labels = spark.createDataFrame([(1, 0, "the", "DT", None), (1, 1, "run", "NN", "the")], "doc long, pos int, token string, tag string, prev string")
+    model = tg.train_model(labels)
+    for table in (model.words, model.context, model.suffixes):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in model.words.collect()} == {("the", "DT"), ("run", "NN")}
