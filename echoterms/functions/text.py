@@ -89,15 +89,16 @@ def fold_table() -> tuple[str, str]:
 def ascii_fold(text: Column | str) -> Column:
     """Fold Latin letters to ASCII, keep other scripts' letters and digits, drop the rest.
 
-    Case and white space are kept and null stays null. Folding is idempotent.
+    Case and white space are kept and null stays null. Folding is idempotent. Text of as many
+    bytes as characters is ASCII already and returned as it is.
     """
-    out = _col(text)
+    text = out = _col(text)
     for ch, rep in FOLD_EXPANSIONS.items():
         if len(rep) > 1:
             out = F.replace(out, F.lit(ch), F.lit(rep))
     src, dst = fold_table()
     out = F.translate(out, src, dst)
-    return F.regexp_replace(out, FOLD_DROP_PATTERN, "")
+    return F.when(F.octet_length(text) == F.char_length(text), text).otherwise(F.regexp_replace(out, FOLD_DROP_PATTERN, ""))
 
 
 def frequencies(tokens_col: Column) -> Column:

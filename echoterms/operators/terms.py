@@ -53,11 +53,11 @@ def tagged_arrays(tagged: DataFrame, doc: str = "tid") -> DataFrame:
 def _encode(items, keep_punctuation: bool):
     def encode_one(e):
         wordlike = e["token"].rlike(WORDLIKE_PATTERN)
-        tag = F.when(wordlike, F.coalesce(e["tag"], F.lit(NO_TAG))).otherwise(F.lit(NO_TAG))
-        return F.concat(e["token"], F.lit(SEP), tag, F.lit(" "))
+        coded = lambda tag: F.concat(e["token"], F.lit(SEP), tag, F.lit(" "))
+        other = coded(F.lit(NO_TAG)) if keep_punctuation else F.lit("")
+        return F.when(wordlike, coded(F.coalesce(e["tag"], F.lit(NO_TAG)))).otherwise(other)
 
-    kept = items if keep_punctuation else F.filter(items, lambda e: e["token"].rlike(WORDLIKE_PATTERN))
-    return F.array_join(F.transform(kept, encode_one), "")
+    return F.array_join(F.transform(items, encode_one), "")
 
 
 def phrases_from_arrays(per_doc: DataFrame, doc: str = "tid", keep_punctuation: bool = False) -> DataFrame:
