@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from .frames import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Matched many times faster than with ranges, which are tried one by one for every character.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if chr(c) not in LOWER + "0123456789") + "]+"
 
 
 def words(text: Column) -> Column:
     """Runs of letters, digits and non-ASCII characters, A-Z in lower case; null has none."""
     ascii_only = F.octet_length(text) == F.length(text)
     lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(f"({WORD})"), F.lit(1)), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
