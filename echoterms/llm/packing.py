@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,17 @@ WORDS_KEPT = 300_000
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from 256 on.
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
+#: ASCII characters that are no letter, digit or space.
+MARKS = string.punctuation.encode()
+
+
+def without_marks(word: bytes) -> bytes:
+    """A word without the marks at its end, if the vocabulary never joins these with what is before them; else the word."""
+    stem = word.rstrip(MARKS)
+    if stem[-1:].isalpha() and b"<|" not in stem:  # these open a special token, which ends in marks
+        return stem
+    return stem if stem and plain(stem) is not None else word
+
 
 def plain(word: bytes) -> str | None:
     """A word's byte characters if it has only lower-case Latin letters, which no step before the merges would change or split."""
@@ -44,23 +56,22 @@ class Encoder:
     """Token ids of texts, as little-endian 32-bit bytes.
 
     The vocabulary ignores letter case, drops white space and never joins across it, nor a letter with
-    a full stop or comma. So texts are encoded word by word, and frequent words only once.
+    a mark after it. So texts are encoded word by word, without the marks at their ends, and frequent words only once.
     """
 
     def __init__(self, path: str, end: int) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end], "<u4").tobytes()
         self.kept = _Words()
-        self.stops = {mark[0]: coded for mark, coded in self._coded({b".", b","}).items()}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text and the end token."""
         words = [text.lower().split() for text in texts]
         new = {w for w in set().union(*words) if w not in self.kept}
-        stopped = {w for w in new if w[-1] in self.stops and w[-2:-1].isalpha()}
-        new = (new - stopped) | {w[:-1] for w in stopped if w[:-1] not in self.kept}
-        self.kept.others = self._coded(new)
-        self.kept.others |= {w: self.kept[w[:-1]] + self.stops[w[-1]] for w in stopped}
+        marked = {w: stem for w in new if w[-1] in MARKS and (stem := without_marks(w)) != w}
+        parts = set(marked.values()) | {w[len(stem) :] for w, stem in marked.items()}
+        self.kept.others = self._coded(new - marked.keys() | {part for part in parts if part not in self.kept})
+        self.kept.others |= {w: self.kept[stem] + self.kept[w[len(stem) :]] for w, stem in marked.items()}
         out = [b"".join(map(self.kept.__getitem__, ws)) + self.end for ws in words]
         if len(self.kept) < WORDS_KEPT:
             self.kept |= self.kept.others
