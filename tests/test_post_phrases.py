@@ -2,6 +2,7 @@
 
 import pytest
 
+from echoterms.operators import post_views, tagger
 from echoterms.plans import text
 from echoterms.schemas import RAW_POST
 
@@ -38,3 +39,10 @@ def test_text_analysis(spark, folder):
         3: (0, [], []),
         4: (1, [], ["A cat"]),
     }
+
+
+def test_the_wide_table_cleans_posts_once(spark, folder):
+    dump, stops = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("tweet_dump", "stop_words"))
+    wide = post_views.wide_posts(dump, stops, tagger.closed_class_model(spark))
+    assert not set(wide.inputFiles()) & set(dump.inputFiles())
+    assert {r.tid: r.sentence_count for r in wide.collect()} == {1: 1, 2: 2, 3: 0, 4: 1}
