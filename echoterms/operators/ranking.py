@@ -8,11 +8,15 @@ k rows per group on the map side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LIST_COLUMNS, LIST_NAMES, list_type_for
 
+METRICS, KINDS = ("rt", "fav"), ("word", "entity")
+
 
 def score(total: str = "total", occurrences: str = "occurrences"):
     return F.expr(f"{total} div {occurrences}")
@@ -28,39 +32,31 @@ def top_k(stats: DataFrame, group_cols: list[str], k: int, term: str = "term") -
     )
 
 
-def _entry_maker(field: str):
-    return lambda e: F.struct(e["term"].alias(field), e["count"].alias("count"))
+def _entry_maker(field: str, measure: str):
+    return lambda e: F.struct(e["term"].alias(field), e[measure].alias("count"))
 
 
 def _empty(column: str):
     return F.array().cast(list_type_for(column))
 
 
-def pivot_lists(ranked: DataFrame, key_cols: list[str]) -> DataFrame:
+def pivot_lists(ranked: DataFrame, key_cols: list[str], metrics: Iterable[str] = METRICS, kinds: Iterable[str] = KINDS) -> DataFrame:
     """One row per key with the eight ranked lists, from ranked long rows.
 
     ``ranked`` holds ``key_cols, metric, kind, rank, term, total, occurrences`` already
-    cut to k, so every collected list is bounded by k. Lists with no entry are null here;
-    callers fill them after joining with the periods that must appear.
+    cut to k, so every collected list is bounded by k. Each ranking is collected once for its two
+    lists. Lists of other ``metrics`` and ``kinds`` are null; callers fill them after joining with
+    the periods that must appear.
     """
-    entry_total = F.struct(F.col("rank"), F.col("term"), F.col("total").alias("count"))
-    entry_occ = F.struct(F.col("rank"), F.col("term"), F.col("occurrences").alias("count"))
-    aggs = []
+    entry = F.struct("rank", "term", "total", "occurrences")
+    rankings = [(metric, kind) for metric in metrics for kind in kinds]
+    hits = {r: F.when((F.col("metric") == r[0]) & (F.col("kind") == r[1]), entry) for r in rankings}
+    aggs = [F.array_sort(F.collect_list(hit)).alias("_".join(r)) for r, hit in hits.items()]
+    lists = []
     for column, metric, kind, measure in LIST_COLUMNS:
-        entry = entry_total if measure == "total" else entry_occ
-        hit = (F.col("metric") == metric) & (F.col("kind") == kind)
-        aggs.append(F.collect_list(F.when(hit, entry)).alias(column))
-    grouped = ranked.groupBy(*key_cols).agg(*aggs)
-    out = []
-    for column, _metric, kind, _measure in LIST_COLUMNS:
-        field = "word" if kind == "word" else "entity"
-        ordered = F.array_sort(F.col(column))
-        out.append(
-            F.transform(ordered, _entry_maker(field))
-            .cast(list_type_for(column))
-            .alias(column)
-        )
-    return grouped.select(*key_cols, *out)
+        ranking = F.transform(f"{metric}_{kind}", _entry_maker(kind, measure)) if (metric, kind) in hits else F.lit(None)
+        lists.append(ranking.cast(list_type_for(column)).alias(column))
+    return ranked.groupBy(*key_cols).agg(*aggs).select(*key_cols, *lists)
 
 
 def fill_empty_lists(df: DataFrame) -> DataFrame:

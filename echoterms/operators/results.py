@@ -21,6 +21,8 @@ from .periods import names_from_buckets
 from .ranking import fill_empty_lists, pivot_lists, top_k
 
 ALL = "all"
+#: One period of an author. The author comes first: rows are sorted by these columns, and few authors are alike.
+PERIOD_KEY = ["uid", "period_start", "grain"]
 # Stand-in period key of the all-time rows, so that joins on the period stay equi-joins.
 ALL_TIME_KEY = dt.date(1, 1, 1)
 TABLE_NAMES = {"30": "user_top_month_list", "90": "user_top_quarter_list", "365": "user_top_year_list", ALL: "user_top_list"}
@@ -81,9 +83,14 @@ def grain_stats(stats: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def ranked_terms(stats: DataFrame, periods: DataFrame, config: RankingConfig) -> DataFrame:
-    """Top k terms of every grain, author, period, metric and kind."""
+    """Top k terms of every grain, author, period, metric and kind.
+
+    Metric and kind only divide the terms where there are several, so that a single ranking is already dealt by
+    period when its lists are collected.
+    """
     filtered = stats.where(F.col("metric").isin(list(config.metrics)) & F.col("kind").isin(list(config.kinds)))
-    return top_k(grain_stats(filtered, periods), ["grain", "uid", "period_start", "metric", "kind"], config.k)
+    divided = [name for name, values in (("metric", config.metrics), ("kind", config.kinds)) if len(values) > 1]
+    return top_k(grain_stats(filtered, periods), [*PERIOD_KEY, *divided], config.k)
 
 
 def result_tables(user_buckets: DataFrame, stats: DataFrame, config: RankingConfig = FULL) -> DataFrame:
@@ -93,10 +100,10 @@ def result_tables(user_buckets: DataFrame, stats: DataFrame, config: RankingConf
     """
     periods = bucket_periods(user_buckets, config.grains)
     ranked = ranked_terms(stats, periods, config)
-    keys = ["grain", "uid", "period_start"]
-    rows = periods.select(*keys).distinct()
+    rows = periods.select(*PERIOD_KEY).distinct()
     names = names_from_buckets(user_buckets)
-    table = fill_empty_lists(rows.join(pivot_lists(ranked, keys), keys, "left")).join(names, "uid")
+    lists = pivot_lists(ranked, PERIOD_KEY, config.metrics, config.kinds)
+    table = fill_empty_lists(rows.join(lists, PERIOD_KEY, "left")).join(names, "uid")
     creation = F.when(F.col("grain") != ALL, F.col("period_start")).alias("creation_date")
     return table.select("grain", "uid", "user_name", creation, *LIST_NAMES)
 
